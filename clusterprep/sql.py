@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some jobs return, used to test them.
+
+Each constant is a query over views named like the input tables.
+"""
+
+ORACLES: dict[str, str] = {}

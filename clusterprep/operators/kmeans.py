@@ -38,8 +38,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clusterprep.functions.vectors import (
-    invalid_reason, is_valid_vector, literal_vector, py_l1_distance, py_squared_distance,
-    unrolled_squared_distance)
+    invalid_reason, is_valid_vector, py_l1_distance, py_squared_distance)
 
 # Largest number of centre coordinates (k x d) compiled into a plan.
 MAX_CENTRE_VALUES = 1_000_000
@@ -89,28 +88,22 @@ def _check_centres(centres: dict, d: int) -> None:
             raise ValueError(f"centre {c} has a non-finite coordinate")
 
 
-def _argmin(ids: list, ds: list) -> tuple[Column, Column]:
-    """``(cluster, distance)`` of the smallest of ``ds``; ties to the earlier id."""
+def _argmin_sql(ids: list, ds: list) -> tuple[str, str]:
+    """SQL for ``(cluster, distance)`` of the smallest of ``ds``; ties to the earlier id."""
     if len(ids) == 1:
-        return F.lit(ids[0]), ds[0]
-    m = F.least(*ds)
-    cl = F.when(ds[0] == m, F.lit(ids[0]))
-    for c, dc in zip(ids[1:-1], ds[1:-1]):
-        cl = cl.when(dc == m, F.lit(c))
-    return cl.otherwise(F.lit(ids[-1])), m
-
-
-def _array_nearest(centres: dict, d: int) -> tuple[Column, Column]:
-    ids = sorted(centres)
-    vec = F.array(*_coords(d))
-    cands = F.array(*[F.struct(F.lit(c).alias("cluster"), literal_vector(centres[c]).alias("c"))
-                      for c in ids])
-    scored = F.transform(cands, lambda s: F.struct(
-        F.aggregate(F.zip_with(vec, s["c"], lambda a, b: (a - b) * (a - b)),
-                    F.lit(0.0), lambda acc, x: acc + x).alias("d"),
-        s["cluster"].alias("cluster")))
-    best = F.array_min(scored)
-    return best["cluster"], best["d"]
+        return str(ids[0]), ds[0]
+    m = f"least({', '.join(ds)})"
+    cases = " ".join(f"WHEN {dc} = {m} THEN {c}" for c, dc in zip(ids[:-1], ds[:-1]))
+    return f"CASE {cases} ELSE {ids[-1]} END", m
+
+
+def _centre_values(runs: dict) -> tuple[list, dict]:
+    vals, pos = [], {}
+    for r in sorted(runs):
+        for c in sorted(runs[r]):
+            pos[(r, c)] = len(vals)
+            vals.extend(float(x) for x in runs[r][c])
+    return vals, pos
 
 
 def label_runs(base: DataFrame, runs: dict, d: int, keep=()) -> DataFrame:
@@ -119,31 +112,48 @@ def label_runs(base: DataFrame, runs: dict, d: int, keep=()) -> DataFrame:
     Returns ``keep`` plus, per run ``r``, columns ``_c{r}`` (nearest cluster,
     ties to the lower number) and ``_d{r}`` (its squared distance).
 
-    Distances to all centres are computed in one projection and the nearest
-    is picked in a second. Spark keeps the two projections apart because each
-    distance is used more than once, so every distance is computed once and
-    the generated code stays small. Beyond ``UNROLL_LIMIT`` coordinates, array
-    functions replace the written-out arithmetic.
+    The centres reach the tasks as one broadcast row holding an
+    ``array<double>`` of all coordinates (k x d values, bounded by
+    ``MAX_CENTRE_VALUES``), not as literals. The generated code is therefore
+    the same in every iteration and is compiled once. Distances to all
+    centres are computed in one projection and the nearest is picked in a
+    second; Spark keeps the two apart because each distance is used more than
+    once, so every distance is computed once. Beyond ``UNROLL_LIMIT``
+    coordinates, array functions replace the written-out arithmetic so the
+    generated code stays small.
     """
-    xs = _coords(d)
     for centres in runs.values():
         _check_centres(centres, d)
     keep = list(keep)
-    total = sum(len(c) for c in runs.values()) * d
-    if total > UNROLL_LIMIT:
+    vals, pos = _centre_values(runs)
+    spark = base.sparkSession
+    row = spark.createDataFrame([(vals,)], "_k array<double>")
+    joined = base.crossJoin(F.broadcast(row))
+    if len(vals) > UNROLL_LIMIT:
+        vec = f"array({', '.join(f'_x{j}' for j in range(d))})"
         outs = []
-        for r, centres in runs.items():
-            cl, dist = _array_nearest(centres, d)
-            outs += [cl.alias(f"_c{r}"), dist.alias(f"_d{r}")]
-        return base.select(*keep, *outs)
-    dists = [unrolled_squared_distance(xs, centres[c]).alias(f"_e{r}_{c}")
-             for r, centres in runs.items() for c in sorted(centres)]
-    step = base.select(*keep, *dists)
+        for r in sorted(runs):
+            ids = sorted(runs[r])
+            starts = ", ".join(str(pos[(r, c)]) for c in ids)
+            scored = (f"transform(array({starts}), (o, n) -> named_struct("
+                      f"'d', aggregate(zip_with({vec}, slice(_k, o + 1, {d}), "
+                      f"(a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x), "
+                      f"'cluster', element_at(array({', '.join(map(str, ids))}), n + 1)))")
+            outs += [F.expr(f"array_min({scored}).cluster").alias(f"_c{r}"),
+                     F.expr(f"array_min({scored}).d").alias(f"_d{r}")]
+        return joined.select(*keep, *outs)
+    dists = []
+    for r in sorted(runs):
+        for c in sorted(runs[r]):
+            o = pos[(r, c)]
+            terms = " + ".join(f"(_x{j} - _k[{o + j}]) * (_x{j} - _k[{o + j}])" for j in range(d))
+            dists.append(F.expr(terms).alias(f"_e{r}_{c}"))
+    step = joined.select(*keep, *dists)
     outs = []
-    for r, centres in runs.items():
-        ids = sorted(centres)
-        cl, dist = _argmin(ids, [F.col(f"_e{r}_{c}") for c in ids])
-        outs += [cl.alias(f"_c{r}"), dist.alias(f"_d{r}")]
+    for r in sorted(runs):
+        ids = sorted(runs[r])
+        cl, dist = _argmin_sql(ids, [f"_e{r}_{c}" for c in ids])
+        outs += [F.expr(cl).alias(f"_c{r}"), F.expr(dist).alias(f"_d{r}")]
     return step.select(*keep, *outs)
 
 

@@ -54,3 +54,9 @@ def qualify(spark: SparkSession, path: str) -> str:
     """``path`` with its file-system scheme, as Spark reports it in ``_metadata``."""
     fs, p = _fs(spark, path)
     return str(fs.makeQualified(p).toString())
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` is a directory."""
+    fs, p = _fs(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())

@@ -412,3 +412,24 @@ def kmeans_predict_saved(spark: SparkSession, data_dir: str) -> DataFrame:
             for c in sorted(centres)]
     return _frame(spark, rows, [("cluster", T.IntegerType()), ("points", T.LongType()),
                                 ("cost", T.DoubleType())])
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ---------------
+
+_VALID_POINTS = ("SELECT id, features FROM points WHERE features IS NOT NULL AND len(features) = 7 "
+                 "AND list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))")
+_SQ = " + ".join(f"(p.features[{i}] - c.center[{i}]) * (p.features[{i}] - c.center[{i}])"
+                 for i in range(1, WIDTH + 1))
+
+NEAREST_CENTROID_SQL = (
+    f"SELECT id, cluster, d AS sq_distance FROM (SELECT p.id, c.cluster, {_SQ} AS d, "
+    f"row_number() OVER (PARTITION BY p.id ORDER BY {_SQ}, c.cluster) AS rn "
+    f"FROM ({_VALID_POINTS}) p CROSS JOIN (SELECT cluster, center FROM seed_centers "
+    "WHERE seed_set = 'k3_start' AND iteration = 0) c) WHERE rn = 1")
+
+CLUSTER_COUNTS_SQL = ("SELECT cluster, count(*)::BIGINT AS points FROM ("
+                      + NEAREST_CENTROID_SQL + ") GROUP BY cluster")
+
+INIT_SAMPLE_SQL = ("SELECT (row_number() OVER (ORDER BY h, id) - 1)::INTEGER AS cluster, id, "
+                   "features AS center FROM (SELECT id, features, md5('42:' || id::VARCHAR) AS h "
+                   f"FROM ({_VALID_POINTS})) ORDER BY h, id LIMIT 3")

@@ -118,3 +118,68 @@ def scaled_review_vectors(spark: SparkSession, data_dir: str, keep=()) -> DataFr
     return feature_vectors(scaled, keep=keep)
 
 
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ---------------
+
+def _utf16(c: str) -> str:
+    # UTF-16 units: code points plus one more for each one outside the BMP.
+    return (f"(length({c}) + length(regexp_replace({c}, '[^\\x{{10000}}-\\x{{10FFFF}}]', '', 'g'))"
+            ")::DOUBLE")
+
+
+def _flags(t: str) -> str:
+    day = f"isodow(make_timestamp({t} * 1000000))"
+    sod = f"((({t} % 86400) + 86400) % 86400)"
+    return (f"({day} <= 5)::DOUBLE AS weekDay, ({day} > 5)::DOUBLE AS weekend, "
+            f"({sod} < 43199)::DOUBLE AS AM, ({sod} >= 43199)::DOUBLE AS PM")
+
+
+_RATIO = ("CASE WHEN helpful IS NULL OR len(helpful) < 2 OR helpful[1] IS NULL "
+          "OR helpful[2] IS NULL THEN NULL WHEN helpful[2] = 0 THEN 0.0::DOUBLE "
+          "ELSE helpful[1]::DOUBLE / helpful[2]::DOUBLE END")
+_ALL_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in REVIEW_COLUMNS)
+_USABLE = f"{_ALL_PRESENT} AND len(helpful) >= 2 AND helpful[1] IS NOT NULL AND helpful[2] IS NOT NULL"
+
+COMPLETE_REVIEWS_SQL = f"SELECT {', '.join(REVIEW_COLUMNS)} FROM reviews WHERE {_ALL_PRESENT}"
+
+REVIEW_FEATURES_SQL = (f"SELECT asin, reviewerID, unixReviewTime, overall AS score, "
+                       f"{_utf16('reviewText')} AS reviewLength, {_flags('unixReviewTime')}, "
+                       f"{_RATIO} AS pctHelpful FROM reviews WHERE {_USABLE}")
+
+TEXT_LENGTH_SQL = (f"SELECT asin, {_utf16('reviewText')} AS review_length, "
+                   f"{_utf16('summary')} AS summary_length FROM reviews")
+
+REVIEW_TIME_FLAGS_SQL = f"SELECT asin, unixReviewTime, {_flags('unixReviewTime')} FROM reviews"
+
+HELPFUL_RATIO_SQL = f"SELECT asin, helpful, {_RATIO} AS pctHelpful FROM reviews"
+
+FEATURE_BOUNDS_SQL = ("SELECT count(*)::BIGINT AS kept_rows, min(score) AS min_score, "
+                      "max(score) AS max_score, min(reviewLength) AS min_review_length, "
+                      "max(reviewLength) AS max_review_length, min(pctHelpful) AS min_pct_helpful, "
+                      f"max(pctHelpful) AS max_pct_helpful FROM ({REVIEW_FEATURES_SQL})")
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count_if({c} IS NULL)::BIGINT AS null_rows, "
+    f"count(*)::BIGINT AS rows FROM reviews" for c in REVIEW_COLUMNS)
+
+
+def _scale(x: str, lo: str, hi: str) -> str:
+    return f"CASE WHEN {hi} = {lo} THEN 0.0::DOUBLE ELSE ({x} - {lo}) / ({hi} - {lo}) END"
+
+
+_SCALED_FROM = (f"FROM ({REVIEW_FEATURES_SQL}) f CROSS JOIN ({FEATURE_BOUNDS_SQL}) b")
+_SCALED_COLS = {
+    "normScore": _scale("score", "min_score", "max_score"),
+    "normReviewLength": _scale("reviewLength", "min_review_length", "max_review_length"),
+    "weekDay": "weekDay", "weekend": "weekend", "AM": "AM", "PM": "PM",
+    "normPctHelpful": _scale("pctHelpful", "min_pct_helpful", "max_pct_helpful"),
+}
+
+SCALED_FEATURES_SQL = ("SELECT " + ", ".join(f"{e} AS {n}" for n, e in _SCALED_COLS.items())
+                       + " " + _SCALED_FROM)
+
+REVIEW_VECTORS_SQL = ("SELECT [" + ", ".join(_SCALED_COLS[n] for n in
+                                             ("AM", "PM", "normPctHelpful", "normReviewLength",
+                                              "normScore", "weekDay", "weekend"))
+                      + "] AS features " + _SCALED_FROM)

@@ -110,3 +110,52 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Frequent corpus words (share >= 1/1000) with counts within N/2000."""
     words = token_column(table(spark, data_dir, "corpus_lines", "value"), "value")
     return frequent_words(words, support=1 / 1000, error=1 / 2000)
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ---------------
+
+# Tokens: maximal runs of characters other than space, tab, LF, CR, FF.
+_TOKENS = r"regexp_extract_all({col}, '[^ \t\n\r\f]+')"
+# Split dialect: runs of space, tab, LF, VT, FF, CR; leading empty word kept.
+_SPLIT = (r"CASE WHEN {col} = '' THEN [''] ELSE list_filter("
+          r"string_split_regex({col}, '[ \t\n\x0B\f\r]+'), lambda x, i: x <> '' OR "
+          r"(i = 1 AND list_bool_or(list_transform(string_split_regex({col}, "
+          r"'[ \t\n\x0B\f\r]+'), lambda y: y <> '')))) END")
+
+WORD_COUNT_SQL = ("SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest("
+                  + _TOKENS.format(col="value") + ") AS word FROM corpus_lines) GROUP BY word")
+
+SPLIT_WORD_COUNT_SQL = ("SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest("
+                        + _SPLIT.format(col="value") + ") AS word FROM corpus_lines) GROUP BY word")
+
+TOKENS_SQL = ("SELECT line_id, (generate_subscripts(t, 1) - 1)::INTEGER AS position, "
+              "unnest(t) AS token FROM (SELECT line_id, " + _TOKENS.format(col="value")
+              + " AS t FROM corpus_lines)")
+
+SPLIT_TOKENS_SQL = ("SELECT line_id, (generate_subscripts(t, 1) - 1)::INTEGER AS position, "
+                    "unnest(t) AS token FROM (SELECT line_id, " + _SPLIT.format(col="value")
+                    + " AS t FROM corpus_lines)")
+
+TOP_WORDS_SQL = ("SELECT (row_number() OVER (ORDER BY count DESC, word))::INTEGER AS rank, "
+                 "word, count FROM (" + WORD_COUNT_SQL + ") ORDER BY count DESC, word LIMIT 100")
+
+REVIEW_TEXT_WORD_COUNT_SQL = ("SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest("
+                              + _TOKENS.format(col="reviewText")
+                              + ") AS word FROM reviews) GROUP BY word")
+
+MANUSCRIPT_WORD_COUNT_SQL = ("SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest("
+                             + _TOKENS.format(col="body")
+                             + ") AS word FROM manuscripts) GROUP BY word")
+
+_CHUNKS = r"regexp_extract_all(body, '(?s)(?:[^ ]* ){40}|.+')"
+
+MANUSCRIPT_CHUNKS_SQL = ("SELECT file_name, (generate_subscripts(c, 1) - 1)::BIGINT AS chunk_no, "
+                         "unnest(c) AS chunk FROM (SELECT file_name, " + _CHUNKS
+                         + " AS c FROM manuscripts)")
+
+CHUNKS_NO_TAIL_SQL = ("SELECT file_name, chunk_no, chunk FROM (SELECT file_name, "
+                      "(generate_subscripts(c, 1) - 1)::BIGINT AS chunk_no, unnest(c) AS chunk, "
+                      "len(c) AS n FROM (SELECT file_name, " + _CHUNKS
+                      + " AS c FROM manuscripts)) WHERE chunk_no < n - 1")
+
+CORPUS_LINES_SQL = "SELECT file_name, line_no, value FROM corpus_lines"

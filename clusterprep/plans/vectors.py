@@ -114,3 +114,49 @@ def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:
                  euclidean_distance(p, v).alias("euclidean"), l1_distance(p, v).alias("l1"))
         for k, v in sorted(centres.items())])
     return points(spark, data_dir).select("id", F.inline(per_centre))
+
+
+# --- reference SQL (DuckDB, over views named like the tables) ---------------
+
+_VALID = ("features IS NOT NULL AND len(features) = 7 AND "
+          "list_bool_and(list_transform(features, lambda x: x IS NOT NULL AND isfinite(x)))")
+
+INVALID_POINTS_SQL = ("SELECT id, (CASE WHEN features IS NULL THEN NULL ELSE len(features) END)"
+                      "::INTEGER AS width, CASE WHEN features IS NULL THEN 'null' "
+                      "WHEN len(features) <> 7 THEN 'width' ELSE 'element' END AS reason "
+                      f"FROM points WHERE NOT coalesce({_VALID}, false)")
+
+VECTORS_SQL = "SELECT id, features FROM points"
+
+_K3 = "(SELECT cluster, center FROM seed_centers WHERE seed_set = 'k3_start' AND iteration = 0)"
+
+
+def _sum_terms(term: str, n: int = WIDTH) -> str:
+    # Summed left to right, in the same order as the Spark expression.
+    return " + ".join(term.format(i=i) for i in range(1, n + 1))
+
+
+VECTOR_DISTANCE_SQL = (
+    "SELECT p.id, c.cluster, "
+    + _sum_terms("(p.features[{i}] - c.center[{i}]) * (p.features[{i}] - c.center[{i}])")
+    + " AS sq_euclidean, sqrt("
+    + _sum_terms("(p.features[{i}] - c.center[{i}]) * (p.features[{i}] - c.center[{i}])")
+    + ") AS euclidean, " + _sum_terms("abs(p.features[{i}] - c.center[{i}])") + " AS l1 "
+    f"FROM (SELECT id, features FROM points WHERE {_VALID}) p CROSS JOIN {_K3} c")
+
+
+def _vec(expr: str) -> str:
+    return "[" + ", ".join(expr.format(i=i) for i in range(1, WIDTH + 1)) + "]"
+
+
+VECTOR_ARITHMETIC_SQL = (
+    "SELECT p.id, " + _vec("p.features[{i}] + c.center[{i}]") + " AS added, "
+    + _vec("p.features[{i}] - c.center[{i}]") + " AS subtracted, "
+    + _vec("abs(p.features[{i}] - c.center[{i}])") + " AS absolute, "
+    + _vec("p.features[{i}] / 2.0::DOUBLE") + " AS halved, "
+    + _vec("(p.features[{i}] + c.center[{i}]) / 2.0::DOUBLE") + " AS midpoint, "
+    + _vec("CASE WHEN p.features[{i}] < 0 THEN 'NaN'::DOUBLE ELSE sqrt(p.features[{i}]) END")
+    + " AS root, 0.0::DOUBLE + " + _sum_terms("p.features[{i}]") + " AS element_sum "
+    f"FROM (SELECT id, features FROM points WHERE {_VALID}) p CROSS JOIN "
+    "(SELECT center FROM seed_centers WHERE seed_set = 'k3_start' AND iteration = 0 "
+    "AND cluster = 0) c")

@@ -23,6 +23,7 @@ TOKEN_PATTERN = f"[^{TOKEN_SEPARATORS}]+"
 
 # White space of the split dialect: Java's \s, spelled out.
 SPLIT_WHITESPACE = "[ \\t\\n\\x0B\\f\\r]+"
+SPLIT_WORD_CHAR = "[^ \\t\\n\\x0B\\f\\r]"
 
 
 def _col(c) -> Column:
@@ -38,7 +39,7 @@ def split_words(text) -> Column:
     """Array of words as Java ``line.split("\\s+")`` returns them."""
     t = _col(text)
     parts = F.split(t, SPLIT_WHITESPACE, -1)
-    has_word = F.exists(parts, lambda x: x != F.lit(""))
+    has_word = t.rlike(SPLIT_WORD_CHAR)
     kept = F.filter(parts, lambda x, i: (x != F.lit("")) | ((i == 0) & has_word))
     return F.when(t == F.lit(""), F.array(F.lit(""))).otherwise(kept)
 

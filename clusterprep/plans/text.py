@@ -117,10 +117,10 @@ def approx_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 # Tokens: maximal runs of characters other than space, tab, LF, CR, FF.
 _TOKENS = r"regexp_extract_all({col}, '[^ \t\n\r\f]+')"
 # Split dialect: runs of space, tab, LF, VT, FF, CR; leading empty word kept.
-_SPLIT = (r"CASE WHEN {col} = '' THEN [''] ELSE list_filter("
-          r"string_split_regex({col}, '[ \t\n\x0B\f\r]+'), lambda x, i: x <> '' OR "
-          r"(i = 1 AND list_bool_or(list_transform(string_split_regex({col}, "
-          r"'[ \t\n\x0B\f\r]+'), lambda y: y <> '')))) END")
+_SPLIT = (r"CASE WHEN {col} = '' THEN [''] "
+          r"WHEN NOT regexp_matches({col}, '[^ \t\n\x0B\f\r]') THEN []::VARCHAR[] "
+          r"ELSE list_filter(string_split_regex({col}, '[ \t\n\x0B\f\r]+'), "
+          r"lambda x, i: x <> '' OR i = 1) END")
 
 WORD_COUNT_SQL = ("SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest("
                   + _TOKENS.format(col="value") + ") AS word FROM corpus_lines) GROUP BY word")

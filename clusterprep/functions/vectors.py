@@ -120,3 +120,13 @@ def py_squared_distance(a, b) -> float:
 
 def py_l1_distance(a, b) -> float:
     return math.fsum(abs(x - y) for x, y in zip(a, b))
+
+
+def assemble_vector(*cols) -> Column:
+    """Pack columns, in the given order, into one ``array<double>``."""
+    return F.array(*[_col(c).cast("double") for c in cols])
+
+
+def zero_vector(d: int) -> Column:
+    """A constant vector of ``d`` zeros (the origin)."""
+    return F.array_repeat(F.lit(0.0), d)

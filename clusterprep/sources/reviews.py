@@ -23,6 +23,17 @@ def parse_review_lines(lines: DataFrame, line: str = "line", keep=("line_id",))
     return parsed.select(*keep, "_r.reason", *[F.col(f"_r.{c}").alias(c) for c in REVIEW_COLUMNS])
 
 
+def read_review_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw review JSON-lines files under ``path`` parsed with the fixed schema.
+
+    Returns ``file_name`` (full path), ``line`` and the :func:`parse_review_lines`
+    columns. Lines end only at ``\\n``.
+    """
+    lines = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(path)
+             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line")))
+    return parse_review_lines(lines, keep=("file_name", "line"))
+
+
 def well_formed(parsed: DataFrame, keep=("line_id",)) -> DataFrame:
     """Typed review rows of the well-formed lines."""
     return parsed.where(F.col("reason").isNull()).select(*keep, *REVIEW_COLUMNS)

@@ -66,3 +66,20 @@ def test_review_lines_partition(spark, sf001):
     bad = malformed_review_lines(spark, sf001).select("line_id")
     assert good.count() + bad.count() == total
     assert good.union(bad).distinct().count() == total
+
+
+def test_map_to_vector_with_given_keys(spark):
+    from clusterprep.operators.vectors import map_to_vector
+    df = spark.createDataFrame([({"b": "2", "a": "1"},), ({"a": "x"},)], "m map<string,string>")
+    reason, vec = map_to_vector("m", width=3, keys=("b", "a", "c"))
+    assert [tuple(r) for r in df.select(reason, vec).collect()] == [
+        (None, [2.0, 1.0, 0.0]), ("not_number", None)]
+
+
+def test_read_review_files(spark, tmp_path):
+    from clusterprep.sources.reviews import read_review_files
+    (tmp_path / "r").mkdir()
+    # Made-up review lines: one well formed, one with trailing text.
+    (tmp_path / "r" / "part.json").write_text('{"asin":"X1","overall":5}\n{"asin":"X2"} tail\n')
+    got = {(r["asin"], r["reason"]) for r in read_review_files(spark, str(tmp_path / "r")).collect()}
+    assert got == {(None, "not_object"), ("X1", None)}

@@ -140,3 +140,10 @@ def test_top_words_ranks_ties_by_word(spark):
     counts = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5), ("d", 1)], "word string, count bigint")
     got = [tuple(r) for r in top_words(counts, 3).orderBy("rank").collect()]
     assert got == [(1, "c", 5), (2, "a", 3), (3, "b", 3)]
+
+
+def test_chunk_files_without_tail(spark, tmp_path):
+    bodies = {"a.txt": "a b c d e", "b.txt": "a b c d ", "c.txt": "a", "d.txt": ""}
+    _write_tree(str(tmp_path / "nt"), bodies)
+    got = sorted(tuple(r) for r in chunk_files(spark, str(tmp_path / "nt"), 2, keep_tail=False).collect())
+    assert got == [("a.txt", 0, "a b "), ("a.txt", 1, "c d "), ("b.txt", 0, "a b ")]

@@ -9,7 +9,7 @@ from clusterprep.operators.chunking import chunk_files, chunk_text, write_chunks
 from clusterprep.operators.sketches import approx_distinct, frequent_words
 from clusterprep.operators.words import token_column, tokenize, top_words, word_count
 from clusterprep.plans.tables import table
-from clusterprep.sources.text import read_text_lines, read_word_counts, write_word_counts
+from clusterprep.sources.text import read_lines, read_word_counts, write_word_counts
 from clusterprep.storage import new_run_dir
 
 
@@ -25,8 +25,7 @@ def word_count_files_job(spark: SparkSession, corpus_root: str, out_dir: str | N
     """
     out_dir = out_dir or new_run_dir(spark, f"word-count-{dialect}")
     style = "tsv" if dialect == "tokens" else "tuple"
-    lines = read_text_lines(spark, corpus_root)
-    write_word_counts(word_count(lines, "value", dialect), out_dir, style)
+    write_word_counts(word_count(read_lines(spark, corpus_root), "value", dialect), out_dir, style)
     return read_word_counts(spark, out_dir, style)
 
 

@@ -257,7 +257,12 @@ def _stopped(it: Iteration, stop: str, tol: float) -> bool:
     return all(s <= tol for s in it.l1_shift.values())
 
 
-def _update(old: dict, stats: dict, d: int, on_empty: str, iteration: int) -> Iteration:
+def update_centres(old: dict, stats: dict, on_empty: str = "keep", iteration: int = 1) -> Iteration:
+    """One Lloyd update from the per-cluster :class:`ClusterStats` of a pass.
+
+    Each centre moves to the mean of its points. A centre without points
+    stays (``on_empty="keep"``) or is removed (``"drop"``).
+    """
     new, sizes, sq, l1, removed = {}, {}, {}, {}, []
     cost = math.fsum(s.cost for s in stats.values())
     for c in sorted(old):
@@ -313,7 +318,7 @@ def lloyd_many(points: DataFrame, inits: dict, *, features: str = "features",
             iteration += 1
             stats = cluster_stats(base, current, d)
             for r in list(current):
-                it = _update(current[r], stats[r], d, on_empty, iteration)
+                it = update_centres(current[r], stats[r], on_empty, iteration)
                 history[r].append(it)
                 if on_iteration is not None:
                     on_iteration(names[r], it, base)
@@ -326,11 +331,12 @@ def lloyd_many(points: DataFrame, inits: dict, *, features: str = "features",
         results = {}
         for r, name in enumerate(names):
             hist = history[r]
-            last = hist[-1] if hist else None
-            centres = last.centres if last else current.get(r, inits[name])
-            sizes = last.sizes if last else {}
-            results[name] = KMeansResult(centres, sizes, iteration if not hist else hist[-1].iteration,
-                                         bool(done.get(r)), hist)
+            if hist:
+                last = hist[-1]
+                results[name] = KMeansResult(last.centres, last.sizes, last.iteration,
+                                             bool(done.get(r)), hist)
+            else:  # no iteration was allowed (start_iteration > max_iter)
+                results[name] = KMeansResult(inits[name], {}, start_iteration - 1, False, hist)
         return results
     finally:
         if cache:

@@ -171,8 +171,6 @@ def kmeans_resume_job(spark: SparkSession, data_dir: str,
                    start_iteration=last + 1,
                    on_iteration=lambda _r, it, _b: save_centres(spark, store, it.iteration,
                                                                 it.centres))
-    if not res.history:
-        res = km.KMeansResult(centres, {}, last, False, [])
     return _frame(spark, _final_rows(res), _FINAL)
 
 
@@ -203,7 +201,7 @@ def _one_step(spark: SparkSession, data_dir: str):
     pts = points(spark, data_dir)
     base = km.with_coordinates(pts, WIDTH, keep=("id",))
     stats = km.cluster_stats(base, {0: init}, WIDTH)[0]
-    return pts, init, km._update(init, stats, WIDTH, "keep", 1)
+    return pts, init, km.update_centres(init, stats, "keep", 1)
 
 
 def write_assignments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -91,5 +91,5 @@ def is_pm(ts) -> Column:
 
 
 def review_length(text="reviewText") -> Column:
-    """Review length in UTF-16 code units, as the original Java code counted it."""
+    """Review length in UTF-16 code units, as Java's ``String.length`` counts it."""
     return utf16_length(text)

@@ -1,7 +1,7 @@
 """Text expressions: tokens, split words, chunks and UTF-16 length.
 
-Two tokenizer dialects are supported, because the two word-count programs of
-the original project split text differently:
+Two tokenizer dialects are supported, matching the two usual ways JVM word
+counts split text:
 
 * ``tokens``: maximal runs of characters other than space, tab, line feed,
   carriage return and form feed (the classic Java ``StringTokenizer`` set).

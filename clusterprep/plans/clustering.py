@@ -24,7 +24,7 @@ from clusterprep.plans.tables import table
 from clusterprep.plans.vectors import WIDTH, points, seed_centres
 from clusterprep.sources.centres import read_centres, save_centres
 from clusterprep.sources.vectors import read_vectors, write_vectors
-from clusterprep.storage import new_run_dir
+from clusterprep.storage import checkpointed, new_run_dir
 
 log = logging.getLogger(__name__)
 
@@ -117,8 +117,7 @@ def kmeans_uniform_snapshots_job(spark: SparkSession, data_dir: str,
     """
     out_dir = out_dir or new_run_dir(spark, "kmeans-snapshots")
     lines = table(spark, data_dir, "feature_lines", "file_name", "byte_offset", "line")
-    vecs = feature_line_vectors(lines).where(F.col("reason").isNull()).drop("reason") \
-        .checkpoint(eager=True)
+    vecs = checkpointed(feature_line_vectors(lines).where(F.col("reason").isNull()).drop("reason"))
     res = km.lloyd(vecs, km.uniform_seeds(3, WIDTH, SEED), stop="l1", tol=1e-6,
                    max_iter=MAX_ITER, on_empty="drop", cache=True,
                    on_iteration=_assignment_writer(spark, out_dir, WIDTH))
@@ -394,7 +393,7 @@ def kmeans_on_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     pts = points(spark, data_dir)
     h = km.md5_rank_key(SEED, "id")
     sample = pts.where(F.conv(F.substring(h, 1, 8), 16, 10).cast("bigint") < SAMPLE_BELOW)
-    sample = sample.checkpoint(eager=True)
+    sample = checkpointed(sample)
     n = sample.count()
     res = km.lloyd(sample, _sample_init(sample, 3), stop="sum_sq", tol=TOL, max_iter=MAX_ITER)
     rows = [(c, res.centres[c], int(res.sizes.get(c, 0)), n) for c in sorted(res.centres)]

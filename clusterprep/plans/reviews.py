@@ -15,7 +15,7 @@ from clusterprep.plans.tables import table
 from clusterprep.sources.reviews import (
     malformed, parse_review_lines, read_feature_json, well_formed, write_feature_json)
 from clusterprep.sources.vectors import read_vectors, write_vectors
-from clusterprep.storage import new_run_dir
+from clusterprep.storage import checkpointed, new_run_dir
 
 
 def _reviews(spark, data_dir):
@@ -41,7 +41,7 @@ def clean_review_json_job(spark: SparkSession, data_dir: str,
     """
     out_dir = out_dir or new_run_dir(spark, "clean-review-json")
     lines = table(spark, data_dir, "review_lines", "line_id", "file_name", "line")
-    parsed = parse_review_lines(lines, keep=("line_id", "file_name", "line")).checkpoint(eager=True)
+    parsed = checkpointed(parse_review_lines(lines, keep=("line_id", "file_name", "line")))
     malformed(parsed, keep=("line_id", "file_name", "line")).write.mode("errorifexists") \
         .parquet(f"{out_dir}/quarantine")
     reviews = well_formed(parsed, keep=())

@@ -10,7 +10,7 @@ from clusterprep.operators.sketches import approx_distinct, frequent_words
 from clusterprep.operators.words import token_column, tokenize, top_words, word_count
 from clusterprep.plans.tables import table
 from clusterprep.sources.text import read_lines, read_word_counts, write_word_counts
-from clusterprep.storage import new_run_dir
+from clusterprep.storage import checkpointed, new_run_dir
 
 
 # --- jobs over text files ---------------------------------------------------
@@ -38,7 +38,7 @@ def split_text_files_job(spark: SparkSession, text_root: str, out_dir: str | Non
     blocks by many tasks, so a file far larger than one task's share is fine.
     """
     out_dir = out_dir or new_run_dir(spark, "split-text")
-    chunked = chunk_files(spark, text_root, every).checkpoint(eager=True)
+    chunked = checkpointed(chunk_files(spark, text_root, every))
     write_chunks(chunked, out_dir)
     return chunked
 

@@ -14,7 +14,7 @@ from clusterprep.operators.kmeans import load_centres, valid_points
 from clusterprep.operators.vectors import feature_line_vectors
 from clusterprep.plans.tables import table
 from clusterprep.sources.vectors import read_vectors, write_vectors
-from clusterprep.storage import new_run_dir
+from clusterprep.storage import checkpointed, new_run_dir
 
 WIDTH = 7
 
@@ -29,8 +29,7 @@ def feature_json_to_vectors_job(spark: SparkSession, data_dir: str,
     """
     out_dir = out_dir or new_run_dir(spark, "feature-vectors")
     lines = table(spark, data_dir, "feature_lines", "line_id", "file_name", "byte_offset", "line")
-    parsed = feature_line_vectors(lines, keep=("line_id", "file_name", "byte_offset")) \
-        .checkpoint(eager=True)
+    parsed = checkpointed(feature_line_vectors(lines, keep=("line_id", "file_name", "byte_offset")))
     parsed.where(F.col("reason").isNotNull()).drop("features") \
         .write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     write_vectors(parsed.where(F.col("reason").isNull()).select("file_name", "byte_offset",

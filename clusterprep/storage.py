@@ -60,3 +60,16 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a directory."""
     fs, p = _fs(spark, path)
     return bool(fs.getFileStatus(p).isDirectory())
+
+
+def checkpointed(df):
+    """``df`` written to the shared checkpoint folder, with its lineage cut.
+
+    Registers ``spark.checkpoint.dir`` with the SparkContext first when the
+    setting was given but not yet applied.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(spark))
+    return df.checkpoint(eager=True)

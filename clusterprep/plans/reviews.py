@@ -112,6 +112,22 @@ def review_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_profile(_reviews(spark, data_dir))
 
 
+def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per star rating of the usable reviews: how many, how long, how helpful, and
+    the shares written at weekends and in the morning (UTC).
+
+    One pass; the five-or-so rating groups are pre-aggregated in every task,
+    so even a rating held by most reviews costs one row per task in the shuffle.
+    """
+    feats = review_features(_reviews(spark, data_dir))
+    return feats.groupBy("score").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.avg("reviewLength").alias("avg_review_length"),
+        F.avg("pctHelpful").alias("avg_pct_helpful"),
+        F.avg("weekend").alias("weekend_share"),
+        F.avg("AM").alias("am_share")).withColumnRenamed("score", "rating")
+
+
 def scaled_review_vectors(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     """Usable reviews as scaled 7-wide vectors (``features``) in clustering order."""
     scaled = prepare_reviews(_reviews(spark, data_dir), keep=keep)
@@ -183,3 +199,8 @@ REVIEW_VECTORS_SQL = ("SELECT [" + ", ".join(_SCALED_COLS[n] for n in
                                              ("AM", "PM", "normPctHelpful", "normReviewLength",
                                               "normScore", "weekDay", "weekend"))
                       + "] AS features " + _SCALED_FROM)
+
+RATING_PROFILE_SQL = ("SELECT score AS rating, count(*)::BIGINT AS reviews, "
+                      "avg(reviewLength) AS avg_review_length, avg(pctHelpful) AS avg_pct_helpful, "
+                      "avg(weekend) AS weekend_share, avg(AM) AS am_share "
+                      f"FROM ({REVIEW_FEATURES_SQL}) GROUP BY score")

@@ -91,3 +91,19 @@ def test_helpful_ratio_guards(spark, pair, want):
     from clusterprep.functions.reviews import pair_ratio
     df = spark.createDataFrame([(pair,)], "helpful array<bigint>")
     assert df.select(pair_ratio("helpful")).first()[0] == want
+
+
+def test_rating_profile_matches_sql_within_rounding(spark, sf001):
+    import math
+
+    import duckdb
+
+    from clusterprep.plans.reviews import RATING_PROFILE_SQL, rating_profile
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW reviews AS SELECT * FROM '{sf001}/reviews.parquet'")
+    want = {r[0]: r for r in con.execute(RATING_PROFILE_SQL).fetchall()}
+    got = {r["rating"]: tuple(r) for r in rating_profile(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k][1] == want[k][1]
+        assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(got[k][2:], want[k][2:]))

@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterprep.llm.exact_dedup import exact_duplicates
+from clusterprep.llm.licences import licence_notices
 from clusterprep.llm.mixing import document_copies
+from clusterprep.llm.personal_data import KINDS, personal_data, span_list
 from clusterprep.llm.quality import ACCEPT_SCORE, fit_quality_model, with_quality_score
 from clusterprep.llm.token_counts import token_counts
 from clusterprep.plans.tables import table
@@ -42,3 +44,18 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a 150 % mix takes from each document."""
     return document_copies(table(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence phrases and notices of each document."""
+    return licence_notices(table(spark, data_dir, "documents"))
+
+
+def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and places of the personal data in each document."""
+    found = personal_data(table(spark, data_dir, "documents"))
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
+                        span_list(F.col("spans")).alias("spans"))

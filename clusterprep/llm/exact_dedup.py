@@ -11,55 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clusterprep.llm.bloom import FILTER_BITS, repeat_filter, with_filter_flag
 from clusterprep.llm.stored import stored
 
-# Bits in one block of the filter: what one bitmap of bitmap_construct_agg holds.
-BLOCK_BITS = 32_768
-
-# Default size of the filter. Its blocks take 16 MB at most, whatever the input.
-FILTER_BITS = 2 ** 27
-
-
-def _block(key: Column, filter_bits: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(filter_bits // BLOCK_BITS)).cast("int")
-
-
-def _places(key: Column) -> list[Column]:
-    h = F.xxhash64(key, F.lit(1))
-    return [F.pmod(h, F.lit(BLOCK_BITS)), F.pmod(F.shiftright(h, 32), F.lit(BLOCK_BITS))]
-
-
-def _is_set(bits: Column, place: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bits, (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return byte.bitwiseAND(F.pow(F.lit(2), place % 8).cast("int")) != 0
-
-
-def repeat_filter(keys: DataFrame, column: str, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """Bitmap blocks of the places that two or more rows of ``keys`` mark.
-
-    At most ``filter_bits / 32,768`` rows of 4 KB, so the table can always be
-    broadcast. Beyond about one key per four bits it lets more unique keys
-    through, which costs time but never changes a result.
-    """
-    key = F.col(column)
-    marks = keys.select(_block(key, filter_bits).alias("block"),
-                        F.explode(F.array(*_places(key))).alias("place"))
-    often = marks.groupBy("block", "place").count().where("count > 1")
-    return often.groupBy("block").agg(F.bitmap_construct_agg("place").alias("bits"))
-
-
-def with_repeat_flag(rows: DataFrame, column: str, blocks: DataFrame,
-                     filter_bits: int = FILTER_BITS) -> DataFrame:
-    """``rows`` with ``may_repeat``: false only where ``column`` certainly occurs once."""
-    key = F.col(column)
-    probed = (rows.withColumn("block", _block(key, filter_bits))
-              .join(F.broadcast(blocks), "block", "left"))
-    hit = F.lit(True)
-    for place in _places(key):
-        hit = hit & _is_set(F.col("bits"), place)
-    return probed.withColumn("may_repeat", F.coalesce(hit, F.lit(False))).drop("block", "bits")
-
-
 def normalised_text(text: Column) -> Column:
     """``text`` with each run of ASCII white space as one space; null gives ''."""
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " ")
@@ -78,10 +32,11 @@ def exact_duplicates(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFra
     """
     rows = stored(docs.select(
         "doc_id", F.unhex(F.sha2(normalised_text(F.col("text")), 256)).alias("digest")), "digests")
-    flagged = with_repeat_flag(rows, "digest", repeat_filter(rows, "digest", filter_bits), filter_bits)
-    alone = flagged.where(~F.col("may_repeat")).select(
+    flagged = with_filter_flag(rows, "digest", repeat_filter(rows, "digest", filter_bits),
+                               filter_bits=filter_bits)
+    alone = flagged.where(~F.col("may_match")).select(
         "doc_id", "digest", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    several = flagged.where("may_repeat").select("doc_id", "digest")
+    several = flagged.where("may_match").select("doc_id", "digest")
     # Stored, so that Spark may split a digest which a large share of the rows has.
     groups = stored(several.groupBy("digest").agg(
         F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "digest-groups")

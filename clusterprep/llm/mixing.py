@@ -126,61 +126,78 @@ def _round_up(rows: DataFrame, missing: dict, start: dict) -> tuple[dict, dict]:
     return until, left
 
 
-def document_copies(docs: DataFrame, weights=WEIGHTS, total_share: float = TOTAL_SHARE,
-                    max_copies: int = MAX_COPIES) -> DataFrame:
-    """How often the mix takes each document.
+def _with_rates(rows: DataFrame, facts: list[tuple], max_copies: float) -> DataFrame:
+    """``rows`` with its source's size and target, whole copies, and the priority for one more."""
+    table = _per_source(rows.sparkSession, facts, "source_size long, mean double, target double, tilt double")
+    rate = F.when(F.col("size") == 0, F.lit(1.0)).when(F.col("target") == 0, F.lit(0.0)).when(
+        F.col("tilt") == math.inf, F.lit(float(max_copies))).otherwise(
+        _rate(F.col("tilt"), F.col("size"), F.col("mean"), max_copies))
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / F.lit(2.0 ** 53)
+    part = F.col("rate") - F.floor("rate")
+    return (rows.join(table, F.col("source").eqNullSafe(F.col("key"))).withColumn("rate", rate)
+            .withColumn("whole", F.floor("rate")).withColumn("priority", F.when(part > 0, draw / (draw + part)))
+            .drop("key", "mean", "tilt", "rate"))
 
-    Reads ``doc_id``, ``text`` and ``source``; a null source is a source of its
-    own. A document's size is its number of words, 0 for null or empty text;
-    such a document is taken once. Repeated rows are documents of their own
-    that share one fate. An empty table gives an empty result. Which documents
-    are rounded up depends on a hash of ``doc_id`` only, so reruns agree. Only
-    one row per source reaches the driver.
 
-    Returns ``doc_id, source, size, source_size, target, copies``.
-    """
+def _sized(docs: DataFrame) -> DataFrame:
+    words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))
+    return docs.withColumn("size", F.size(words).cast("long"))
+
+
+def _with_copies(docs: DataFrame, whole_rows: bool, weights=WEIGHTS, total_share: float = TOTAL_SHARE,
+                 max_copies: int = MAX_COPIES) -> DataFrame:
+    """The documents' sizes, or with ``whole_rows`` all their columns, with ``copies``."""
     spark = docs.sparkSession
-    sized = stored(docs.select("doc_id", "source", F.size(F.regexp_extract_all(
-        F.coalesce("text", F.lit("")), F.lit(WORD), F.lit(0))).cast("long").alias("size")), "document-sizes")
+    sized = stored(_sized(docs).select("doc_id", "source", "size"), "document-sizes")
     histogram = stored(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "size-histogram")
     totals = histogram.groupBy("source").agg(
         F.sum(F.col("n") * F.col("size")).alias("words"), F.sum("n").alias("docs")).collect()
     target = source_targets([(r["source"], r["words"]) for r in totals], weights, total_share, max_copies)
     sources = {r["source"]: (r["words"], max(r["words"] / r["docs"], 1.0), target[r["source"]]) for r in totals}
     tilt = _solve_tilts(histogram, sources, max_copies)
+    facts = [(s, size, mean, goal, tilt[s]) for s, (size, mean, goal) in sources.items()]
 
-    facts = _per_source(spark, [(s, size, mean, goal, tilt[s]) for s, (size, mean, goal) in sources.items()],
-                        "source_size long, mean double, target double, tilt double")
-    rate = F.when(F.col("size") == 0, F.lit(1.0)).when(F.col("target") == 0, F.lit(0.0)).when(
-        F.col("tilt") == math.inf, F.lit(float(max_copies))).otherwise(
-        _rate(F.col("tilt"), F.col("size"), F.col("mean"), max_copies))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) / F.lit(2.0 ** 53)
-    part = F.col("rate") - F.floor("rate")
-    rated = (sized.join(facts, F.col("source").eqNullSafe(F.col("key"))).drop("key")
-             .withColumn("rate", rate).withColumn("whole", F.floor("rate"))
-             .withColumn("priority", F.when(part > 0, draw / (draw + part))))
+    rated = _with_rates(sized, facts, max_copies)
     whole = {r["source"]: r["words"] for r in rated.groupBy("source").agg(
         F.sum(F.col("whole") * F.col("size")).alias("words")).collect()}
     # Each round fills what the one before left with smaller documents.
     open_rows = rated.where("priority is not null")
     left, until = {s: target[s] - whole[s] for s in sources}, {s: 0.0 for s in sources}
+    out = _with_rates(_sized(docs), facts, max_copies) if whole_rows else rated
     copies = F.col("whole")
     for i in range(3):
         start, most = until, left
         until, left = _round_up(open_rows, most, start)
-        rated = rated.join(_per_source(spark, [(s, start[s], until[s], float(most[s])) for s in sources],
-                                       f"from{i} double, until{i} double, most{i} double"),
-                           F.col("source").eqNullSafe(F.col("key"))).drop("key")
+        limits = _per_source(spark, [(s, start[s], until[s], float(most[s])) for s in sources],
+                             f"from{i} double, until{i} double, most{i} double")
+        out = out.join(limits, F.col("source").eqNullSafe(F.col("key"))).drop("key")
         copies = copies + F.when((F.col("priority") >= F.col(f"from{i}")) & (F.col("priority") < F.col(f"until{i}"))
                                  & (F.col("size") <= F.col(f"most{i}")), 1).otherwise(0)
-    return rated.select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies"))
+    return out.withColumn("copies", copies.cast("int"))
+
+
+def document_copies(docs: DataFrame, **options) -> DataFrame:
+    """How often the mix takes each document.
+
+    Reads ``doc_id``, ``text`` and ``source``; a null source is a source of its
+    own. A document's size is its number of words, 0 for null or empty text;
+    such a document is taken once. Repeated rows are documents of their own
+    that share one fate. An empty table gives an empty result. Which documents
+    are rounded up depends on a hash of ``doc_id`` only, so reruns agree. Only
+    one row per source reaches the driver. ``options``: ``weights``,
+    ``total_share`` and ``max_copies``, as in ``source_targets``.
+
+    Returns ``doc_id, source, size, source_size, target, copies``.
+    """
+    return _with_copies(docs, False, **options).select("doc_id", "source", "size", "source_size", "target", "copies")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each document as often as ``document_copies`` says, with ``copy`` from 1.
 
-    Documents are matched by ``doc_id``, which must be unique and not null here.
+    The documents do not move: what decides about one is in its row and its source.
     """
-    copies = document_copies(docs, **options).where("copies > 0").select("doc_id", "copies")
-    return docs.drop("copy", "copies").join(copies, "doc_id").withColumn(
-        "copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("copies")
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
+    docs = docs.select(F.struct(*columns).alias("document"), "doc_id", "source", "text")
+    return (_with_copies(docs, True, **options).where("copies > 0")
+            .select("document.*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")))

@@ -7,9 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clusterprep.llm.decontamination import benchmark_leaks
 from clusterprep.llm.exact_dedup import exact_duplicates
+from clusterprep.llm.jaccard_join import similar_documents
 from clusterprep.llm.licences import licence_notices
+from clusterprep.llm.line_dedup import without_repeated_lines
 from clusterprep.llm.mixing import document_copies
+from clusterprep.llm.passages import repeated_passages
 from clusterprep.llm.personal_data import KINDS, personal_data, span_list
 from clusterprep.llm.quality import ACCEPT_SCORE, fit_quality_model, with_quality_score
 from clusterprep.llm.token_counts import token_counts
@@ -59,3 +63,23 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
               for i, kind in enumerate(KINDS[:4])]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.col("spans")).alias("spans"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without lines that came earlier in the corpus."""
+    return without_repeated_lines(table(spark, data_dir, "documents", "doc_id", "text"))
+
+
+def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that occurred earlier in the corpus."""
+    return repeated_passages(table(spark, data_dir, "documents"))
+
+
+def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by similar word shingles."""
+    return similar_documents(table(spark, data_dir, "documents"))

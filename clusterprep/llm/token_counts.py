@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterprep.llm.exact_dedup import repeat_filter, with_repeat_flag
+from clusterprep.llm.bloom import repeat_filter, with_filter_flag
 from clusterprep.llm.stored import stored
 from clusterprep.storage import new_run_dir, path_exists
 
@@ -131,9 +131,9 @@ def token_counts(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
     # read. Only the others move, to find one copy of each that is not cached.
     known = _cached(spark, cache_path, version)
     seen = rows.select("digest").unionByName(known.select("digest")).unionByName(known.select("digest"))
-    flagged = with_repeat_flag(texts.select("digest", "text"), "digest", repeat_filter(seen, "digest"))
-    alone = flagged.where(~F.col("may_repeat")).select("digest", "text")
-    shared = (flagged.where("may_repeat").select("digest", "text")
+    flagged = with_filter_flag(texts.select("digest", "text"), "digest", repeat_filter(seen, "digest"))
+    alone = flagged.where(~F.col("may_match")).select("digest", "text")
+    shared = (flagged.where("may_match").select("digest", "text")
               .join(known, "digest", "left_anti")
               .groupBy("digest").agg(F.first("text").alias("text")))
     sent = spark.sparkContext.broadcast(content)

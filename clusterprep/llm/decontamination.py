@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterprep.llm.bloom import member_filter, with_filter_flag
-from clusterprep.llm.stored import stored
+from clusterprep.llm.stored import once, stored
 
 SHINGLE = 5         # words
 SIMILARITY = 0.75   # least weighted Jaccard similarity of a leak
@@ -30,13 +30,13 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def _with_shingles(rows: DataFrame) -> DataFrame:
     """``rows`` with ``shingles``, the hashes of the five words from each word on."""
-    words, n = F.col("words"), F.size("words")
-    shifted = F.arrays_zip(*[F.slice(words, k + 1, F.greatest(n - SHINGLE + 1, F.lit(0))).alias(f"w{k}")
-                             for k in range(SHINGLE)])
-    hashes = F.transform(shifted, lambda x: F.xxhash64(*[x[f"w{k}"] for k in range(SHINGLE)]))
-    return (rows.withColumn("words", F.regexp_extract_all(
-        F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0)))
-        .withColumn("shingles", hashes).drop("words"))
+    def hashes(words: Column) -> Column:
+        n = F.greatest(F.size(words) - SHINGLE + 1, F.lit(0))
+        shifted = F.arrays_zip(*[F.slice(words, k + 1, n).alias(f"w{k}") for k in range(SHINGLE)])
+        return F.transform(shifted, lambda x: F.xxhash64(*[x[f"w{k}"] for k in range(SHINGLE)]))
+
+    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0))
+    return rows.withColumn("shingles", once(words, hashes))
 
 
 def with_fingerprint(rows: DataFrame, key: list[str], hashes: str) -> DataFrame:

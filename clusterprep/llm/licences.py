@@ -17,7 +17,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterprep.llm.stored import stored
+from clusterprep.llm.stored import once, stored
 
 # Phrases whose places are counted, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -88,18 +88,21 @@ def licence_notices(docs: DataFrame, notices=NOTICES, contained: float = CONTAIN
         prefixes += [(i, label, w, need, list(words)) for w in rare_first[:len(words) - need + 1]]
     index = spark.createDataFrame(prefixes, "notice int, label string, word string, need int, notice_words array<string>")
 
-    n = F.size("words")
-    starts = [_places(F.col("words"), phrase.split(), label) for phrase, label in PHRASES.items()]
     none = F.array().cast("array<struct<at:int,label:string>>")
-    # A block is twice as long as the longest notice, and the next starts
-    # halfway, so every notice lies within one.
-    blocks = F.transform(F.sequence(F.lit(0), n - 1, F.lit(span)),
-                         lambda i: F.array_intersect(F.slice("words", i + 1, 2 * span), listed))
     first_words = F.array(*[F.lit(w) for w in sorted({p[2] for p in prefixes})])
-    read = stored(worded.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", n.cast("long").alias("n_words"),
-        F.when(F.array_contains("words", "license"), F.concat(*starts)).otherwise(none).alias("places"),
-        F.when(F.arrays_overlap("words", first_words), blocks).alias("blocks")), "licence-blocks")
+
+    def read_words(words: Column) -> Column:
+        places = F.concat(*[_places(words, phrase.split(), label) for phrase, label in PHRASES.items()])
+        # A block is twice as long as the longest notice, and the next starts
+        # halfway, so every notice lies within one.
+        blocks = F.transform(F.sequence(F.lit(0), F.size(words) - 1, F.lit(span)),
+                             lambda i: F.array_intersect(F.slice(words, i + 1, 2 * span), listed))
+        return F.struct(F.size(words).cast("long").alias("n_words"),
+                        F.when(F.array_contains(words, "license"), places).otherwise(none).alias("places"),
+                        F.when(F.arrays_overlap(words, first_words), blocks).alias("blocks"))
+
+    read = stored(worded.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                                once(F.col("words"), read_words).alias("r")).select("row", "doc_id", "r.*"), "licence-blocks")
 
     matched = (read.select("row", F.explode("blocks").alias("block"))
                .select("row", "block", F.explode(F.array_intersect("block", first_words)).alias("word"))

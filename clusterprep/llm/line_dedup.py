@@ -14,37 +14,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterprep.llm.bloom import member_filter, repeat_filter, with_filter_flag
-from clusterprep.llm.stored import stored
+from clusterprep.llm.stored import once, stored
 
-PIECES = 4
+PIECES = 4      # _pieces relies on a power of two
 MIN_CHARS = 20  # shorter lines are too common to be copies
 
 
-def _pieces(line: Column, longer: int) -> Column:
+def _cut(code: Column, start: Column, end: Column | None = None) -> Column:
+    """Characters ``start`` to ``end`` of UTF-32 bytes; every character takes four, so none is searched for."""
+    return F.substring(code, 4 * start + 1, F.length(code) if end is None else 4 * (end - start))
+
+
+def _without(code: Column, i: Column) -> Column:
+    """``code`` without its character ``i``."""
+    return F.concat(_cut(code, F.lit(0), i), _cut(code, i + 1))
+
+
+def _pieces(code: Column, longer: int) -> Column:
     """The pieces of a line, each with a hash of the rest of the line.
 
     With ``longer`` = 1 the line is cut as a line that has one character less,
     but for one piece, which keeps the extra character. So its rest equals
     that of the shorter line.
     """
-    size = F.length(line) - longer
+    size = F.shiftright(F.length(code), 2) - longer
 
-    def piece(k: Column) -> Column:
-        start, end = F.floor(k * size / PIECES).cast("int"), F.floor((k + 1) * size / PIECES).cast("int") + longer
-        rest = F.xxhash64(size, k, F.substring(line, 1, start), F.substring(line, end + 1, F.length(line)))
-        return F.struct(rest.alias("rest"), F.lit(longer).alias("longer"),
-                        F.substring(line, start + 1, end - start).alias("piece"))
-    return F.transform(F.sequence(F.lit(0), F.lit(PIECES - 1)), piece)
+    def piece(k: int) -> Column:
+        start, end = F.shiftright(k * size, 2), F.shiftright((k + 1) * size, 2) + longer
+        rest = F.xxhash64(size, F.lit(k), _cut(code, F.lit(0), start), _cut(code, end))
+        return F.struct(rest.alias("rest"), F.lit(longer).alias("longer"), _cut(code, start, end).alias("piece"))
+    return F.array(*[piece(k) for k in range(PIECES)])
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """Long enough lines with their place and pieces. Lines are compared without outer white space."""
-    line = F.regexp_replace("value", r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    line = F.btrim("value", F.lit(" \t\n\x0b\f\r"))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "value"))
             .select(F.struct("doc_id", "text_key", "line_no").alias("at"), line.alias("line"))
             .where(F.length("line") >= min_chars)
             .withColumn("same", F.struct(F.xxhash64("line").alias("h1"), F.hash("line").alias("h2")))
-            .withColumn("pieces", F.concat(_pieces(F.col("line"), 0), _pieces(F.col("line"), 1))))
+            .withColumn("pieces", once(F.encode("line", "UTF-32"), lambda code: F.concat(_pieces(code, 0), _pieces(code, 1)))))
 
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
@@ -57,12 +66,14 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame
 
     # Equal-length lines meet at the same deleted character (``place``); a
     # longer line meets a shorter one where its variant is the shorter piece.
-    piece, n = F.col("piece"), F.length("piece")
+    piece, n = F.col("piece"), F.shiftright(F.length("piece"), 2)
+
     def variant(i):
-        return F.struct(i.alias("place"), F.xxhash64(F.substring(piece, 1, i), F.lit("|"), F.substring(piece, i + 2, n)).alias("key"))
+        return F.struct(i.alias("place"), F.xxhash64(_without(piece, i)).alias("key"))
+
     def shorter(i):
-        return F.struct(F.lit(-1).alias("place"),
-                        F.xxhash64(F.concat(F.substring(piece, 1, i), F.substring(piece, i + 2, n))).alias("key"))
+        return F.struct(F.lit(-1).alias("place"), F.xxhash64(_without(piece, i)).alias("key"))
+
     places = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
     itself = F.array(F.struct(F.lit(-1).alias("place"), F.xxhash64(piece).alias("key")))
     variants = stored(pieces.select("at", "rest", "longer", "piece", F.explode(F.array_distinct(
@@ -75,8 +86,9 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame
         F.min(F.when(F.col("longer") == 0, line)).alias("short"), F.min(F.when(F.col("longer") == 1, line)).alias("long"),
         F.count("*").alias("n")).where("n > 1").drop("n")
     other = F.when(F.col("swap") | (F.col("longer") == 1), F.col("short")).otherwise(F.col("long"))
+    distance = F.levenshtein(F.decode("piece", "UTF-32"), F.decode("other.piece", "UTF-32"))
     return (variants.join(stored(met, "met-variants"), "key").withColumn("other", other)
-            .where((F.col("other.at") < F.col("at")) & (F.levenshtein("piece", "other.piece") == 1))
+            .where((F.col("other.at") < F.col("at")) & (distance == 1))
             .select("at").distinct())
 
 

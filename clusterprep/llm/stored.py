@@ -1,8 +1,11 @@
-"""Intermediate tables on shared storage."""
+"""Intermediate results: tables on shared storage, and values within a row."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from clusterprep.storage import new_run_dir
 
@@ -17,3 +20,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row.
+
+    Spark may copy an expression to every place that refers to it, and within
+    a lambda function that means once per element.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))

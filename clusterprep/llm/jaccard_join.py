@@ -88,11 +88,20 @@ def possible_links(sizes: np.ndarray, points: np.ndarray, percent: int = PERCENT
 
 
 def _tree_join(rows: pd.DataFrame) -> pd.DataFrame:
+    """Possible links between the components in one block.
+
+    A pair that shares several blocks is reported by the one with the smallest key.
+    """
     rows = rows.sort_values(["n", "node"], ignore_index=True)
     sizes, points = rows["n"].to_numpy(), np.stack([np.frombuffer(p, np.int32) for p in rows["point"]])
-    node, group = rows["node"].to_numpy(), rows["component"].to_numpy()
-    pairs = [np.stack([node[a], node[b]]) for a, b in possible_links(sizes, points)
-             for a, b in [(a[group[a] != group[b]], b[group[a] != group[b]])] if len(a)]
+    node, group, keys, block = rows["node"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["keys"]), rows["key"][0]
+    pairs = []
+    for a, b in possible_links(sizes, points):
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+        if len(a):
+            least = np.where(keys[a] == keys[b], keys[a], np.iinfo(np.int64).max).min(axis=1)
+            pairs.append(np.stack([node[a], node[b]])[:, least == block])
     a, b = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
     return pd.DataFrame({"a": a, "b": b})
 
@@ -123,18 +132,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         .select("node", "least_id", "d.*"), "shingle-nodes")
 
     keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = stored(keyed.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("members"),
-                                             F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1"), "shared-keys")
+    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
+                    .where("members > 1"), "shared-keys")
     near = stored(keyed.join(shared, "key"), "block-members")
     wanted = near.select("node").distinct().join(nodes.select("node", "text_key"), "node")
     flagged = with_filter_flag(texts.select("text_key", "text"), "text_key", member_filter(wanted, "text_key"))
     sets = stored(flagged.where("may_match").dropDuplicates(["text_key"]).join(wanted, "text_key")
                   .select("node", "text").mapInPandas(_sets, "node long, shingles array<long>"), "shingle-sets")
 
-    # First each node is compared with one other only, the smallest of most of
-    # its blocks. That joins nearly all members of a group of near copies.
-    star = near.where("node != hub").groupBy("node", "hub").count().groupBy(F.col("node").alias("a")).agg(
-        F.max_by("hub", F.struct("count", "hub")).alias("b"))
+    # First each node is compared with one other only: of its blocks' members the
+    # one that shares most blocks with others. In a group of near copies that is
+    # the text they were made from, so the group is joined at once.
+    met = near.groupBy("node").agg(F.sum("members").alias("met"))
+    hubs = stored(near.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("hub"))
+                  .select("key", F.col("hub.met").alias("met"), F.col("hub.node").alias("hub")), "block-hubs")
+    star = near.join(hubs, "key").where("node != hub").groupBy("node", "hub").agg(
+        F.count("*").alias("count"), F.max("met").alias("met")).groupBy(F.col("node").alias("a")).agg(
+        F.max_by("hub", F.struct("count", "met", "hub")).alias("b"))
     links = stored(_verified(star, sets), "hub-links")
     joined = components(links)
 
@@ -147,12 +161,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     # A large block is dealt into tiles; every two tiles of it meet in a task.
     tiles = F.ceil(F.col("members") / TILE).cast("int")
     own = F.pmod(F.xxhash64("node", F.lit(2)), tiles).cast("int")
-    dealt = (member.join(mixed_blocks, "key").join(nodes.select("node", "n", "point"), "node")
-             .select("key", "node", "component", "n", "point", own.alias("own"),
+    dealt = (member.join(mixed_blocks, "key").join(nodes.select("node", "n", "point", "keys"), "node")
+             .select("key", "node", "component", "n", "point", "keys", own.alias("own"),
                      F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
     pairs = dealt.groupBy("key", "low", "high").applyInPandas(
-        lambda rows: _tree_join(rows[["node", "component", "n", "point"]]), "a long, b long").distinct()
+        _tree_join, "a long, b long").distinct()
     more = _verified(stored(pairs, "possible-links"), sets)
 
     groups = components(links.unionByName(more))

@@ -86,10 +86,11 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame
         F.min(F.when(F.col("longer") == 0, line)).alias("short"), F.min(F.when(F.col("longer") == 1, line)).alias("long"),
         F.count("*").alias("n")).where("n > 1").drop("n")
     other = F.when(F.col("swap") | (F.col("longer") == 1), F.col("short")).otherwise(F.col("long"))
-    distance = F.levenshtein(F.decode("piece", "UTF-32"), F.decode("other.piece", "UTF-32"))
+    # Copies of one line meet in all their variants; their distance is not worth computing.
+    one_edit = F.when(F.col("piece") != F.col("other.piece"), F.levenshtein(
+        F.decode("piece", "UTF-32"), F.decode("other.piece", "UTF-32"), 1) == 1)
     return (variants.join(stored(met, "met-variants"), "key").withColumn("other", other)
-            .where((F.col("other.at") < F.col("at")) & (distance == 1))
-            .select("at").distinct())
+            .where((F.col("other.at") < F.col("at")) & one_edit).select("at").distinct())
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -63,11 +63,18 @@ def read_review_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return well_formed(parse_review_lines(lines))
 
 
-def malformed_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``line_id, file_name, reason`` of raw review lines that are not a review."""
-    lines = table(spark, data_dir, "review_lines", "line_id", "file_name", "line")
-    return malformed(parse_review_lines(lines, keep=("line_id", "file_name")),
-                     keep=("line_id", "file_name"))
+def malformed_review_lines(spark: SparkSession, data_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """``line_id, file_name, reason`` of raw review lines that are not a review.
+
+    The lines themselves are kept beside their reason in ``out_dir``, by
+    default a new folder, so that they can be mended and read again.
+    """
+    out_dir = out_dir or new_run_dir(spark, "malformed-review-lines")
+    keep = ("line_id", "file_name", "line")
+    lines = table(spark, data_dir, "review_lines", *keep)
+    malformed(parse_review_lines(lines, keep=keep), keep=keep).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir).select("line_id", "file_name", "reason")
 
 
 def complete_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

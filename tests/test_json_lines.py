@@ -83,3 +83,11 @@ def test_read_review_files(spark, tmp_path):
     (tmp_path / "r" / "part.json").write_text('{"asin":"X1","overall":5}\n{"asin":"X2"} tail\n')
     got = {(r["asin"], r["reason"]) for r in read_review_files(spark, str(tmp_path / "r")).collect()}
     assert got == {(None, "not_object"), ("X1", None)}
+
+
+def test_extreme_values_do_not_stop_a_job():
+    from clusterprep.functions.json_lines import object_text_entries, review_record
+
+    assert review_record('{"unixReviewTime":' + "9" * 5000 + "}")[0] == "bad_type"
+    deep = "[" * 900 + "]" * 900
+    assert object_text_entries('{"a":' + deep + "}") == [("a", deep)]

@@ -107,3 +107,13 @@ def test_rating_profile_matches_sql_within_rounding(spark, sf001):
     for k in want:
         assert got[k][1] == want[k][1]
         assert all(math.isclose(a, b, rel_tol=1e-12) for a, b in zip(got[k][2:], want[k][2:]))
+
+
+def test_malformed_lines_keep_their_text(spark, sf0001, tmp_path):
+    from clusterprep.plans.reviews import malformed_review_lines
+
+    out = str(tmp_path / "quarantine")
+    reasons = {r.line_id: r.reason for r in malformed_review_lines(spark, sf0001, out).collect()}
+    lines = {r.line_id: r.line for r in spark.read.parquet(f"{sf0001}/review_lines.parquet").collect()}
+    kept = spark.read.parquet(out).collect()
+    assert reasons and {r.line_id: (r.line, r.reason) for r in kept} == {i: (lines[i], r) for i, r in reasons.items()}

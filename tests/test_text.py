@@ -147,3 +147,21 @@ def test_chunk_files_without_tail(spark, tmp_path):
     _write_tree(str(tmp_path / "nt"), bodies)
     got = sorted(tuple(r) for r in chunk_files(spark, str(tmp_path / "nt"), 2, keep_tail=False).collect())
     assert got == [("a.txt", 0, "a b "), ("a.txt", 1, "c d "), ("b.txt", 0, "a b ")]
+
+
+def test_numbered_lines_survive_another_split(spark, tmp_path):
+    """All lines come back in order when the files would be split anew between building and reading."""
+    from clusterprep.sources.text import read_text_lines as read
+
+    lines = [f"line {i} " + "x" * 40 for i in range(60_000)]
+    (tmp_path / "a.txt").write_text("\n".join(lines) + "\n")
+    kept = {k: spark.conf.get(k, None) for k in ("spark.sql.files.openCostInBytes", "spark.sql.leafNodeDefaultParallelism")}
+    try:
+        spark.conf.set("spark.sql.files.openCostInBytes", "1000")
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "2")
+        got = read(spark, str(tmp_path))
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "16")
+        assert [r.value for r in got.orderBy("line_no").collect()] == lines
+    finally:
+        for k, v in kept.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)

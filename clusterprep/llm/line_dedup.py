@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clusterprep.llm.bloom import member_filter, repeat_filter, with_filter_flag
+from clusterprep.llm.bloom import member_filter, with_filter_flag
 from clusterprep.llm.stored import once, stored
 
 PIECES = 4      # _pieces relies on a power of two
@@ -47,22 +47,29 @@ def _pieces(code: Column, longer: int) -> Column:
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Long enough lines with their place and pieces. Lines are compared without outer white space."""
+    """Long enough lines with their place and a key of their content. Lines are compared without outer white space."""
     line = F.btrim("value", F.lit(" \t\n\x0b\f\r"))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "value"))
             .select(F.struct("doc_id", "text_key", "line_no").alias("at"), line.alias("line"))
             .where(F.length("line") >= min_chars)
-            .withColumn("same", F.struct(F.xxhash64("line").alias("h1"), F.hash("line").alias("h2")))
-            .withColumn("pieces", once(F.encode("line", "UTF-32"), lambda code: F.concat(_pieces(code, 0), _pieces(code, 1)))))
+            .withColumn("same", F.struct(F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))))
+
+
+def _with_pieces(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("pieces", once(
+        F.encode("line", "UTF-32"), lambda code: F.concat(_pieces(code, 0), _pieces(code, 1))))
 
 
 def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
     """Places of lines that are one edit away from an earlier, different line."""
     rests = firsts.select(F.explode("rests").alias("rest"))
     shared = rests.groupBy("rest").count().where("count > 1").select("rest")
-    pieces = _lines(docs, min_chars).select("at", F.explode_outer("pieces").alias("p")).select("at", "p.*")
-    pieces = (with_filter_flag(pieces, "rest", repeat_filter(rests, "rest")).where("may_match").drop("may_match")
-              .join(shared, "rest", "left_semi"))
+    # Of equal lines only the first takes part; the others go in any case.
+    wanted = stored(firsts.select(F.col("first").alias("at"), F.explode("rests").alias("rest"))
+                    .join(shared, "rest").select("at", "rest").distinct(), "shared-rests")
+    near = with_filter_flag(_lines(docs, min_chars), "at", member_filter(wanted, "at")).where("may_match")
+    pieces = (_with_pieces(near).select("at", F.explode_outer("pieces").alias("p")).select("at", "p.*")
+              .join(wanted, ["at", "rest"], "left_semi"))
 
     # Equal-length lines meet at the same deleted character (``place``); a
     # longer line meets a shorter one where its variant is the shorter piece.
@@ -97,7 +104,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text_key, dropped``: numbers (from 0) of each document's repeated lines."""
     lines = _lines(docs, min_chars)
     # ``pieces`` of a line depend on the line only, so any of its rows has them.
-    firsts = stored(lines.groupBy("same").agg(
+    firsts = stored(_with_pieces(lines).groupBy("same").agg(
         F.min("at").alias("first"), F.count("*").alias("n"),
         F.first(F.transform("pieces", lambda p: p["rest"])).alias("rests")), "distinct-lines")
     again = (lines.select("at", "same").join(firsts.where("n > 1").select("same", "first"), "same")

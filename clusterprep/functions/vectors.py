@@ -9,7 +9,6 @@ needed to compare every row with it.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -102,31 +101,9 @@ def l1_distance(a, b) -> Column:
     return element_sum(F.zip_with(_col(a), _other(b), lambda x, y: F.abs(x - y)))
 
 
-def unrolled_squared_distance(coords, centre) -> Column:
-    """Squared distance from scalar columns ``coords`` to a constant ``centre``.
-
-    Written out as plain double arithmetic, so it compiles into the
-    surrounding whole-stage code and needs no array access per row.
-    """
-    if len(coords) != len(centre):
-        raise ValueError("coordinate count and centre width differ")
-    terms = [(c - F.lit(float(v))) * (c - F.lit(float(v))) for c, v in zip(coords, centre)]
-    return reduce(lambda x, y: x + y, terms)
-
-
 def py_squared_distance(a, b) -> float:
     return math.fsum((x - y) * (x - y) for x, y in zip(a, b))
 
 
 def py_l1_distance(a, b) -> float:
     return math.fsum(abs(x - y) for x, y in zip(a, b))
-
-
-def assemble_vector(*cols) -> Column:
-    """Pack columns, in the given order, into one ``array<double>``."""
-    return F.array(*[_col(c).cast("double") for c in cols])
-
-
-def zero_vector(d: int) -> Column:
-    """A constant vector of ``d`` zeros (the origin)."""
-    return F.array_repeat(F.lit(0.0), d)

@@ -1,14 +1,13 @@
 """K-means clustering as Spark jobs (Lloyd's algorithm and its variants).
 
-One iteration is one Spark job over the points. Centres are compiled into the
-projection as literals (they are k x d numbers, checked against
-``MAX_CENTRE_VALUES``), so assigning a point is plain arithmetic inside
-whole-stage code generation: no join, no shuffle of points. The update is a
+One iteration is one Spark job over the points. Centres reach the tasks as one
+broadcast row of k x d numbers, so assigning a point is plain arithmetic inside
+whole-stage code generation, without a shuffle of points. The update is a
 ``groupBy(cluster)`` aggregate of counts and coordinate sums: each task
 pre-aggregates to at most k rows, so only ``tasks x k`` small rows are
 shuffled however skewed the clusters are, and the driver collects k rows.
-Every iteration's plan starts from the same base DataFrame with new
-literals, so the lineage does not grow with the iteration count.
+Every iteration's plan starts from the same base DataFrame with a new centre
+row, so the lineage does not grow with the iteration count.
 
 Several independent runs (other seeds, other k) can share one scan per
 iteration: each row is labelled once per run, and the labels are exploded
@@ -29,9 +28,11 @@ from __future__ import annotations
 
 import hashlib
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
-from typing import Callable
+from itertools import islice
 
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,8 +41,8 @@ from pyspark.sql import types as T
 from clusterprep.functions.vectors import (
     invalid_reason, is_valid_vector, py_l1_distance, py_squared_distance)
 
-# Largest number of centre coordinates (k x d) compiled into a plan.
-MAX_CENTRE_VALUES = 1_000_000
+# Saved centre sets whose costs are computed in one scan of the points.
+SETS_PER_SCAN = 100
 # Up to this many centre coordinates, distances are written out as scalar
 # arithmetic; beyond it, array functions keep the generated code small.
 UNROLL_LIMIT = 512
@@ -79,8 +80,6 @@ def with_coordinates(points: DataFrame, d: int, features: str = "features",
 def _check_centres(centres: dict, d: int) -> None:
     if not centres:
         raise ValueError("no centres")
-    if len(centres) * d > MAX_CENTRE_VALUES:
-        raise ValueError("too many centre coordinates to compile into a plan")
     for c, v in centres.items():
         if len(v) != d:
             raise ValueError(f"centre {c} has {len(v)} coordinates, expected {d}")
@@ -88,22 +87,18 @@ def _check_centres(centres: dict, d: int) -> None:
             raise ValueError(f"centre {c} has a non-finite coordinate")
 
 
-def _argmin_sql(ids: list, ds: list) -> tuple[str, str]:
-    """SQL for ``(cluster, distance)`` of the smallest of ``ds``; ties to the earlier id."""
-    if len(ids) == 1:
-        return str(ids[0]), ds[0]
-    m = f"least({', '.join(ds)})"
-    cases = " ".join(f"WHEN {dc} = {m} THEN {c}" for c, dc in zip(ids[:-1], ds[:-1]))
-    return f"CASE {cases} ELSE {ids[-1]} END", m
+def _nearest_sql(ids: list, ds: list, least: str) -> str:
+    """SQL for the first of ``ids`` whose distance equals ``least``."""
+    cases = " ".join(f"WHEN {dc} = {least} THEN {c}" for c, dc in zip(ids[:-1], ds[:-1]))
+    return f"CASE {cases} ELSE {ids[-1]} END" if cases else str(ids[-1])
 
 
-def _centre_values(runs: dict) -> tuple[list, dict]:
-    vals, pos = [], {}
-    for r in sorted(runs):
-        for c in sorted(runs[r]):
-            pos[(r, c)] = len(vals)
-            vals.extend(float(x) for x in runs[r][c])
-    return vals, pos
+def _centre_row(spark: SparkSession, runs: dict) -> DataFrame:
+    """One row: all coordinates (``_k``) and cluster numbers (``_ids``), run after run."""
+    ids = [int(c) for r in sorted(runs) for c in sorted(runs[r])]
+    values = [float(x) for r in sorted(runs) for c in sorted(runs[r]) for x in runs[r][c]]
+    return spark.createDataFrame(pa.table({"_k": pa.array([values], pa.list_(pa.float64())),
+                                           "_ids": pa.array([ids], pa.list_(pa.int32()))}))
 
 
 def label_runs(base: DataFrame, runs: dict, d: int, keep=()) -> DataFrame:
@@ -112,49 +107,39 @@ def label_runs(base: DataFrame, runs: dict, d: int, keep=()) -> DataFrame:
     Returns ``keep`` plus, per run ``r``, columns ``_c{r}`` (nearest cluster,
     ties to the lower number) and ``_d{r}`` (its squared distance).
 
-    The centres reach the tasks as one broadcast row holding an
-    ``array<double>`` of all coordinates (k x d values, bounded by
-    ``MAX_CENTRE_VALUES``), not as literals. The generated code is therefore
-    the same in every iteration and is compiled once. Distances to all
-    centres are computed in one projection and the nearest is picked in a
-    second; Spark keeps the two apart because each distance is used more than
-    once, so every distance is computed once. Beyond ``UNROLL_LIMIT``
-    coordinates, array functions replace the written-out arithmetic so the
-    generated code stays small.
+    The centres reach the tasks as one broadcast row, not as literals. The
+    generated code is therefore the same in every iteration and is compiled
+    once. Distances, the smallest of them and its cluster are computed in
+    three projections; Spark keeps them apart because each value is used more
+    than once, so every value is computed once. Beyond ``UNROLL_LIMIT``
+    coordinates, array functions replace the written-out arithmetic, so the
+    plan has the same size for any number of centres.
     """
     for centres in runs.values():
         _check_centres(centres, d)
-    keep = list(keep)
-    vals, pos = _centre_values(runs)
-    spark = base.sparkSession
-    row = spark.createDataFrame([(vals,)], "_k array<double>")
-    joined = base.crossJoin(F.broadcast(row))
-    if len(vals) > UNROLL_LIMIT:
+    keep, order = list(keep), sorted(runs)
+    joined = base.crossJoin(F.broadcast(_centre_row(base.sparkSession, runs)))
+    first, at = {}, 0  # position of each run's first centre
+    for r in order:
+        first[r], at = at, at + len(runs[r])
+    if at * d > UNROLL_LIMIT:
         vec = f"array({', '.join(f'_x{j}' for j in range(d))})"
-        outs = []
-        for r in sorted(runs):
-            ids = sorted(runs[r])
-            starts = ", ".join(str(pos[(r, c)]) for c in ids)
-            scored = (f"transform(array({starts}), (o, n) -> named_struct("
-                      f"'d', aggregate(zip_with({vec}, slice(_k, o + 1, {d}), "
-                      f"(a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x), "
-                      f"'cluster', element_at(array({', '.join(map(str, ids))}), n + 1)))")
-            outs += [F.expr(f"array_min({scored}).cluster").alias(f"_c{r}"),
-                     F.expr(f"array_min({scored}).d").alias(f"_d{r}")]
-        return joined.select(*keep, *outs)
-    dists = []
-    for r in sorted(runs):
-        for c in sorted(runs[r]):
-            o = pos[(r, c)]
-            terms = " + ".join(f"(_x{j} - _k[{o + j}]) * (_x{j} - _k[{o + j}])" for j in range(d))
-            dists.append(F.expr(terms).alias(f"_e{r}_{c}"))
-    step = joined.select(*keep, *dists)
-    outs = []
-    for r in sorted(runs):
-        ids = sorted(runs[r])
-        cl, dist = _argmin_sql(ids, [f"_e{r}_{c}" for c in ids])
-        outs += [F.expr(cl).alias(f"_c{r}"), F.expr(dist).alias(f"_d{r}")]
-    return step.select(*keep, *outs)
+        nearest = [F.expr(
+            f"array_min(transform(sequence({first[r]}, {first[r] + len(runs[r]) - 1}), n -> named_struct("
+            f"'d', aggregate(zip_with({vec}, slice(_k, n * {d} + 1, {d}), "
+            f"(a, b) -> (a - b) * (a - b)), 0D, (acc, x) -> acc + x), "
+            f"'cluster', _ids[n])))").alias(f"_n{r}") for r in order]
+        return joined.select(*keep, *nearest).select(*keep, *[
+            F.col(f"_n{r}.{field}").alias(f"_{name}{r}") for r in order
+            for field, name in (("cluster", "c"), ("d", "d"))])
+    dists = {r: [f"_e{r}_{i}" for i in range(len(runs[r]))] for r in order}
+    terms = [F.expr(" + ".join(f"(_x{j} - _k[{o + j}]) * (_x{j} - _k[{o + j}])" for j in range(d))).alias(name)
+             for r in order for i, name in enumerate(dists[r]) for o in [(first[r] + i) * d]]
+    least = [F.expr(f"least({', '.join(dists[r])})" if len(dists[r]) > 1 else dists[r][0]).alias(f"_d{r}")
+             for r in order]
+    scored = joined.select(*keep, *terms).select("*", *least)
+    return scored.select(*keep, *[c for r in order for c in (
+        F.expr(_nearest_sql(sorted(runs[r]), dists[r], f"_d{r}")).alias(f"_c{r}"), F.col(f"_d{r}"))])
 
 
 def assign(points: DataFrame, centres: dict, keep=("id",), features: str = "features",
@@ -361,6 +346,17 @@ def costs_and_sizes(points: DataFrame, runs: dict, features: str = "features") -
     return {n: stats[i] for i, n in enumerate(names)}
 
 
+def set_costs(points: DataFrame, sets: Iterable[dict], d: int, features: str = "features") -> Iterator[float]:
+    """The cost of ``points`` under each of any number of centre sets, in order.
+
+    ``SETS_PER_SCAN`` sets share a scan, with one sum for each.
+    """
+    base, sets = with_coordinates(points, d, features), iter(sets)
+    while block := dict(enumerate(islice(sets, SETS_PER_SCAN))):
+        sums = label_runs(base, block, d).agg(*[F.sum(f"_d{i}") for i in block]).first()
+        yield from (float(x or 0.0) for x in sums)
+
+
 # --- seeding ---------------------------------------------------------------
 
 def md5_rank_key(seed: int, key) -> Column:
@@ -396,16 +392,10 @@ def uniform_seeds(k: int, d: int, seed: int = 42) -> dict:
                 for p in range(d)] for c in range(k)}
 
 
-def load_centres(centres: DataFrame, width: int | None = None, limit: int = 100_000) -> dict:
-    """``{cluster: vector}`` from rows ``cluster, center`` (copies collapse).
-
-    The row count is checked against ``limit`` before anything is collected.
-    """
-    n = centres.count()
-    if n > limit:
-        raise ValueError(f"{n} centre rows exceed the limit of {limit}")
+def load_centres(centres: DataFrame, width: int | None = None) -> dict:
+    """``{cluster: vector}`` from rows ``cluster, center`` of one centre set (copies collapse)."""
     out = {}
-    for r in centres.select("cluster", "center").collect():
+    for r in centres.select("cluster", "center").distinct().collect():
         out[int(r["cluster"])] = [float(x) for x in r["center"]]
     if width is not None:
         _check_centres(out, width)

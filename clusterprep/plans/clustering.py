@@ -1,7 +1,7 @@
 """K-means jobs over stored points, review features and feature JSON lines.
 
 All of them use :func:`clusterprep.operators.kmeans.lloyd_many`: one Spark
-job per iteration, centres as literals, only k rows collected per run.
+job per iteration, centres as a broadcast row, only k rows collected per run.
 Results are k-sized, so they are returned as small DataFrames built from the
 collected centres.
 """
@@ -62,6 +62,14 @@ _FINAL = [("cluster", T.IntegerType()), ("center", _VEC), ("size", T.LongType())
           ("iterations", T.IntegerType()), ("converged", T.BooleanType())]
 
 
+def _usable(vectors: DataFrame) -> DataFrame:
+    """``vectors`` without those that have an infinite coordinate; their number is logged."""
+    left_out = vectors.where(~is_valid_vector("features", WIDTH)).count()
+    if left_out:
+        log.warning("%d vectors without %d finite coordinates are left out of the clustering", left_out, WIDTH)
+    return km.valid_points(vectors, width=WIDTH)
+
+
 def _sample_init(pts: DataFrame, k: int, seed: int = SEED) -> dict:
     return {c: v for c, _, v in km.sample_seeds(pts, k, seed)}
 
@@ -117,7 +125,7 @@ def kmeans_uniform_snapshots_job(spark: SparkSession, data_dir: str,
     """
     out_dir = out_dir or new_run_dir(spark, "kmeans-snapshots")
     lines = table(spark, data_dir, "feature_lines", "file_name", "byte_offset", "line")
-    vecs = checkpointed(feature_line_vectors(lines).where(F.col("reason").isNull()).drop("reason"))
+    vecs = _usable(checkpointed(feature_line_vectors(lines).where(F.col("reason").isNull()).drop("reason")))
     res = km.lloyd(vecs, km.uniform_seeds(3, WIDTH, SEED), stop="l1", tol=1e-6,
                    max_iter=MAX_ITER, on_empty="drop", cache=True,
                    on_iteration=_assignment_writer(spark, out_dir, WIDTH))
@@ -226,33 +234,33 @@ def centroid_update(spark: SparkSession, data_dir: str) -> DataFrame:
                                 ("center", _VEC), ("shift", T.DoubleType())])
 
 
-def _saved_groups(spark: SparkSession, data_dir: str) -> dict:
-    """Every (seed_set, iteration) of saved centres whose centres all have
-    WIDTH finite coordinates: ``{(set, iteration): {cluster: centre}}``."""
-    sc = table(spark, data_dir, "seed_centers")
-    n = sc.count()
-    if n > 100_000:
-        raise ValueError(f"{n} saved centre rows exceed the limit")
-    groups: dict = {}
-    bad = set()
-    for r in sc.collect():
-        key = (r["seed_set"], int(r["iteration"]))
-        v = r["center"]
-        if v is None or len(v) != WIDTH or any(x is None or not math.isfinite(x) for x in v):
-            bad.add(key)
-            continue
-        groups.setdefault(key, {})[int(r["cluster"])] = [float(x) for x in v]
-    return {k: v for k, v in groups.items() if k not in bad}
+def saved_set_costs(pts: DataFrame, saved: DataFrame) -> DataFrame:
+    """``seed_set, iteration, k, cost`` of each saved centre set over ``pts``.
+
+    ``saved`` has ``seed_set, iteration, cluster, center``. A set with a centre
+    that has not WIDTH finite coordinates is left out. Sets are read one
+    partition at a time and scored in blocks, so there may be any number.
+    """
+    sets = checkpointed(saved.groupBy("seed_set", "iteration").agg(
+        F.bool_and(is_valid_vector("center", WIDTH)).alias("valid"),
+        F.collect_set(F.struct("cluster", "center")).alias("centres")).where("valid"))
+    keys = []
+
+    def read():
+        for r in sets.toLocalIterator():
+            centres = {int(c["cluster"]): c["center"] for c in r["centres"]}
+            keys.append((r["seed_set"], int(r["iteration"]), len(centres)))
+            yield centres
+
+    costs = list(km.set_costs(pts, read(), WIDTH))
+    return _frame(pts.sparkSession, [(*key, cost) for key, cost in zip(keys, costs)],
+                  [("seed_set", T.StringType()), ("iteration", T.IntegerType()),
+                   ("k", T.IntegerType()), ("cost", T.DoubleType())])
 
 
 def kmeans_cost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cost of the valid points against every usable saved centre set, in one scan."""
-    groups = _saved_groups(spark, data_dir)
-    stats = km.costs_and_sizes(points(spark, data_dir), groups)
-    rows = [(s, i, len(groups[(s, i)]), math.fsum(x.cost for x in stats[(s, i)].values()))
-            for (s, i) in sorted(groups)]
-    return _frame(spark, rows, [("seed_set", T.StringType()), ("iteration", T.IntegerType()),
-                                ("k", T.IntegerType()), ("cost", T.DoubleType())])
+    """Cost of the valid points against every usable saved centre set."""
+    return saved_set_costs(points(spark, data_dir), table(spark, data_dir, "seed_centers"))
 
 
 def nearest_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -374,7 +382,7 @@ def feature_json_clusters(spark: SparkSession, data_dir: str,
     lines = table(spark, data_dir, "feature_lines", "file_name", "byte_offset", "line")
     write_vectors(feature_line_vectors(lines).where(F.col("reason").isNull()).drop("reason"),
                   f"{out_dir}/vectors")
-    vecs = read_vectors(spark, f"{out_dir}/vectors")
+    vecs = _usable(read_vectors(spark, f"{out_dir}/vectors"))
     rank = km.md5_rank_key(SEED, F.concat_ws(":", "file_name", F.col("byte_offset").cast("string")))
     seeds = km.sample_seeds(vecs, 3, rank=rank, tie_keys=("file_name", "byte_offset"))
     res = km.lloyd(vecs, {c: v for c, _, v in seeds}, stop="max_l2", tol=TOL, max_iter=MAX_ITER)

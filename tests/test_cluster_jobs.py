@@ -3,6 +3,8 @@
 import math
 import os
 
+import numpy as np
+
 from clusterprep.plans import clustering
 from clusterprep.plans.vectors import points, seed_centres
 from clusterprep.sources.centres import read_centres
@@ -55,6 +57,42 @@ def test_uniform_snapshots_write_each_iteration(spark, sf001, tmp_path):
     assert centre.startswith("[") and point.startswith("[")
 
 
+def test_infinite_feature_is_left_out(spark, tmp_path):
+    # Made-up lines; 1e999 is valid JSON but too large for a double.
+    lines = [("f", i, i, '{"a": %d, "b": %d}' % (i % 5, i)) for i in range(20)] + [("f", 20, 20, '{"a": 1e999}')]
+    spark.createDataFrame(lines, "file_name string, byte_offset long, line_id long, line string") \
+        .write.parquet(str(tmp_path / "feature_lines.parquet"))
+    rows = clustering.feature_json_clusters(spark, str(tmp_path), out_dir=str(tmp_path / "a")).collect()
+    assert sorted(r["byte_offset"] for r in rows) == list(range(20))
+    rows = clustering.kmeans_uniform_snapshots_job(spark, str(tmp_path), out_dir=str(tmp_path / "b")).collect()
+    assert sum(r["size"] for r in rows if r["iteration"] == 1) == 20
+
+
+def test_classified_points_have_their_nearest_centre(spark, sf001, tmp_path):
+    out = str(tmp_path / "classified")
+    got = {r["id"]: r for r in clustering.kmeans_classify_job(spark, sf001, out_dir=out).collect()}
+    centres = {r["cluster"]: np.array(r["center"]) for r in spark.read.parquet(f"{out}/centres").collect()}
+    rows = points(spark, sf001).collect()
+    assert len(rows) == len(got)
+    for r in rows:
+        away = {c: math.dist(r["features"], v) for c, v in centres.items()}
+        assert math.isclose(got[r["id"]]["distance"], min(away.values()), abs_tol=1e-12)
+        assert math.isclose(away[got[r["id"]]["cluster"]], min(away.values()), abs_tol=1e-12)
+
+
+def test_one_update_and_its_assignments(spark, sf001, tmp_path):
+    _, init = seed_centres(spark, sf001, "k3_start", 0)
+    x = {r["id"]: np.array(r["features"]) for r in points(spark, sf001).collect()}
+    label = {i: min(init, key=lambda c: ((v - init[c]) ** 2).sum()) for i, v in x.items()}
+    mean = {c: np.mean([x[i] for i in x if label[i] == c], axis=0) for c in set(label.values())}
+    for r in clustering.centroid_update(spark, sf001).collect():
+        assert r["size"] == sum(c == r["cluster"] for c in label.values())
+        assert np.allclose(r["center"], mean.get(r["cluster"], init[r["cluster"]]))
+    for r in clustering.write_assignments(spark, sf001, out_dir=str(tmp_path / "w")).collect():
+        assert r["cluster"] == label[r["id"]] and np.allclose(r["center"], mean[r["cluster"]])
+        assert r["point"] == x[r["id"]].tolist()
+
+
 def test_validate_seed_centers(spark, sf001):
     got = {(r["seed_set"], r["iteration"]): (r["k"], r["valid"], r["reason"]) for r in
            clustering.validate_seed_centers(spark, sf001).collect()}

@@ -113,6 +113,29 @@ def test_array_path_equals_unrolled(spark, sf001, monkeypatch):
     assert all(math.isclose(x[2], y[2], rel_tol=1e-12, abs_tol=1e-15) for x, y in zip(a, b))
 
 
+def test_costs_of_saved_sets_match_brute_force(spark, monkeypatch):
+    from clusterprep.plans.clustering import saved_set_costs
+    monkeypatch.setattr(km, "SETS_PER_SCAN", 3)  # several scans
+    rng = np.random.default_rng(5)
+    x = rng.random((50, 7))
+    sets = {("a", i): rng.random((i + 1, 7)) for i in range(7)}
+    saved = [(s, i, c, v.tolist()) for (s, i), centres in sets.items() for c, v in enumerate(centres)]
+    saved += saved[:1] + [("short", 0, 0, [0.5] * 7), ("short", 0, 1, [0.5] * 6), ("infinite", 0, 0, [math.inf] * 7)]
+    got = saved_set_costs(_points(spark, [(i, v.tolist()) for i, v in enumerate(x)]), spark.createDataFrame(
+        saved, "seed_set string, iteration int, cluster int, center array<double>"))
+    got = {(r["seed_set"], r["iteration"]): (r["k"], r["cost"]) for r in got.collect()}
+    assert got.keys() == sets.keys()
+    for key, centres in sets.items():
+        cost = ((x[:, None] - centres[None]) ** 2).sum(axis=2).min(axis=1).sum()
+        assert got[key] == (len(centres), pytest.approx(cost))
+
+
+def test_more_centres_than_any_plan_could_list(spark):
+    centres = {c: [float(c), 0.0] for c in range(60_000)}
+    (row,) = km.assign(_points(spark, [(1, [41_234.2, 1.0])]), centres).collect()
+    assert row["cluster"] == 41_234
+
+
 def test_uniform_seeds_in_unit_cube():
     s = km.uniform_seeds(3, 7, 42)
     assert len(s) == 3 and all(len(v) == 7 and all(0 <= x < 1 for x in v) for v in s.values())

@@ -60,16 +60,20 @@ def _with_pieces(lines: DataFrame) -> DataFrame:
         F.encode("line", "UTF-32"), lambda code: F.concat(_pieces(code, 0), _pieces(code, 1))))
 
 
+def _likely(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not in ``keys``, so that a join moves little."""
+    return with_filter_flag(rows, column, member_filter(keys, column)).where("may_match").drop("may_match")
+
+
 def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
     """Places of lines that are one edit away from an earlier, different line."""
-    rests = firsts.select(F.explode("rests").alias("rest"))
-    shared = rests.groupBy("rest").count().where("count > 1").select("rest")
     # Of equal lines only the first takes part; the others go in any case.
-    wanted = stored(firsts.select(F.col("first").alias("at"), F.explode("rests").alias("rest"))
-                    .join(shared, "rest").select("at", "rest").distinct(), "shared-rests")
-    near = with_filter_flag(_lines(docs, min_chars), "at", member_filter(wanted, "at")).where("may_match")
-    pieces = (_with_pieces(near).select("at", F.explode_outer("pieces").alias("p")).select("at", "p.*")
-              .join(wanted, ["at", "rest"], "left_semi"))
+    rests = firsts.select(F.col("first").alias("at"), F.explode(F.array_distinct("rests")).alias("rest"))
+    shared = stored(rests.groupBy("rest").count().where("count > 1").select("rest"), "repeated-rests")
+    wanted = stored(_likely(rests, "rest", shared).join(shared, "rest").select("at", "rest"), "shared-rests")
+    near = _likely(_lines(docs, min_chars), "at", wanted)
+    pieces = _likely(_with_pieces(near).select("at", F.explode_outer("pieces").alias("p")).select("at", "p.*"),
+                     "rest", shared).join(wanted, ["at", "rest"], "left_semi")
 
     # Equal-length lines meet at the same deleted character (``place``); a
     # longer line meets a shorter one where its variant is the shorter piece.
@@ -88,6 +92,9 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame
         .otherwise(F.concat(F.transform(places, variant), itself)))).alias("v"))
         .select("at", "longer", "piece", F.xxhash64("rest", "v.place", "v.key").alias("key"), (F.col("v.place") >= 0).alias("swap")),
         "line-variants")
+    # Most variants meet no other; only those that may are shuffled with their text.
+    repeated = variants.groupBy("key").count().where("count > 1")
+    variants = stored(_likely(variants, "key", repeated), "meeting-variants")
     line = F.struct("at", "piece")
     met = variants.groupBy("key").agg(
         F.min(F.when(F.col("longer") == 0, line)).alias("short"), F.min(F.when(F.col("longer") == 1, line)).alias("long"),

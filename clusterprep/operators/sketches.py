@@ -2,22 +2,17 @@
 
 * :func:`approx_distinct` uses Spark's HyperLogLog++ (``approx_count_distinct``);
   its result does not depend on row order.
-* :func:`frequent_words` finds heavy hitters with mergeable Misra-Gries
-  summaries. Each task keeps at most ``capacity`` counters, so a task sends
-  at most ``capacity`` rows to the shuffle, whatever the vocabulary size.
-  A word's estimate never exceeds its count and falls short by at most
-  ``N / (capacity + 1)`` in total, N being the token count (Misra & Gries
-  1982; Agarwal et al. 2012, "Mergeable summaries").
+* :func:`frequent_words` finds heavy hitters with Spark's frequent-items sketch
+  (``approx_top_k``). Each task sends one sketch of bounded size, whatever the
+  vocabulary.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def approx_distinct(words: DataFrame, col: str = "word", rsd: float = 0.01) -> DataFrame:
@@ -27,53 +22,21 @@ def approx_distinct(words: DataFrame, col: str = "word", rsd: float = 0.01) -> D
                      .alias("distinct_words"))
 
 
-_SUMMARY = T.StructType([T.StructField("word", T.StringType()),
-                         T.StructField("est", T.LongType()),
-                         T.StructField("tokens", T.LongType())])
-
-
-def _misra_gries(capacity: int):
-    def summarise(batches):
-        counts: Counter = Counter()
-        total = 0
-        for b in batches:
-            col = b["word"]
-            total += len(col)
-            counts.update(col.value_counts().to_dict())
-            if len(counts) > 4 * capacity:
-                counts = _shrink(counts, capacity)
-        counts = _shrink(counts, capacity)
-        words = list(counts)
-        yield pd.DataFrame({"word": pd.Series(words + [None], dtype=object),
-                            "est": pd.Series([counts[w] for w in words] + [0], dtype="int64"),
-                            "tokens": pd.Series([0] * len(words) + [total], dtype="int64")})
-    return summarise
-
-
-def _shrink(counts: Counter, capacity: int) -> Counter:
-    """Misra-Gries reduction: subtract the (capacity+1)-th largest count from all."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return Counter({w: c - cut for w, c in counts.items() if c > cut})
-
-
 def frequent_words(words: DataFrame, support: float = 1 / 1000, error: float = 1 / 2000,
                    col: str = "word") -> DataFrame:
     """Words whose share of all tokens may reach ``support``: ``word, est_count``.
 
     Guarantees, with N tokens and c(w) a word's exact count: every word with
     c(w) >= support * N is returned; no word with c(w) < error * N is; and
-    c(w) - error * N <= est_count <= c(w). Requires ``error <= support``.
+    c(w) <= est_count <= c(w) + error * N. Requires ``error < support``.
     """
-    if not 0 < error <= support:
-        raise ValueError("need 0 < error <= support")
-    capacity = int(1 / error)  # error bound N / (capacity + 1) < error * N
-    per_task = words.select(F.col(col).alias("word")).mapInPandas(_misra_gries(capacity), _SUMMARY)
-    merged = per_task.groupBy("word").agg(F.sum("est").alias("est"), F.sum("tokens").alias("tokens"))
-    n = merged.agg(F.sum("tokens").alias("n"))
-    # Keep w when est >= error * N: then c(w) >= est >= error * N, and a word
-    # with c(w) >= support * N has est >= c(w) - error * N >= error * N.
-    return (merged.where(F.col("word").isNotNull()).crossJoin(F.broadcast(n))
-            .where(F.col("est") >= F.col("n") * F.lit(error))
-            .select("word", F.col("est").cast("bigint").alias("est_count")))
+    if not 0 < error < support:
+        raise ValueError("need 0 < error < support")
+    # Estimates are too high by less than ``slack * N``: the sketch errs by at
+    # most 3.5 / (size of its table), and three quarters of the table are used.
+    slack = min(error, support - error)
+    tracked, most = math.ceil(3 / slack), math.ceil(1 / (support - slack))
+    top = words.where(F.col(col).isNotNull()).select(F.col(col).alias("word")).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("word").alias("n"))
+    return (top.select("n", F.inline("top")).where(F.col("count") >= F.col("n") * F.lit(support))
+            .select(F.col("item").alias("word"), F.col("count").alias("est_count")))

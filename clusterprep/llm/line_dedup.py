@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clusterprep.llm.bloom import member_filter, with_filter_flag
 from clusterprep.llm.stored import once, stored
 
-PIECES = 4      # _pieces relies on a power of two
+PIECES = 4      # _cuts relies on this number
 MIN_CHARS = 20  # shorter lines are too common to be copies
 
 
@@ -30,20 +30,39 @@ def _without(code: Column, i: Column) -> Column:
     return F.concat(_cut(code, F.lit(0), i), _cut(code, i + 1))
 
 
-def _pieces(code: Column, longer: int) -> Column:
-    """The pieces of a line, each with a hash of the rest of the line.
+def _cuts(code: Column, k: int, longer: int) -> Column:
+    """Where piece ``k`` starts. With ``longer`` = 1 the line is cut as one that has a character less."""
+    return F.shiftright(k * (F.shiftright(F.length(code), 2) - longer), 2)
 
-    With ``longer`` = 1 the line is cut as a line that has one character less,
-    but for one piece, which keeps the extra character. So its rest equals
-    that of the shorter line.
+
+def _with_rests(lines: DataFrame) -> DataFrame:
+    """``lines`` with ``rests``: for each piece, a hash of all the other pieces.
+
+    The first hashes are of the line as it is. For the others it is cut as a
+    line that has one character less, but for the left-out piece, which keeps
+    the extra character. So these rests equal those of the shorter line.
     """
-    size = F.shiftright(F.length(code), 2) - longer
+    code = F.col("_code")
+
+    def hashes(longer: int, shift: int) -> list[Column]:
+        return [F.xxhash64(_cut(code, _cuts(code, k, longer) + shift, _cuts(code, k + 1, longer) + shift)) for k in range(PIECES)]
+    parts = {"_equal": hashes(0, 0), "_before": hashes(1, 0), "_after": hashes(1, 1)}
+    hashed = lines.withColumn("_code", F.encode("line", "UTF-32")).withColumns(
+        {f"{name}{k}": h for name, hs in parts.items() for k, h in enumerate(hs)})
+
+    def rests(longer: int, before: str, after: str) -> list[Column]:
+        size = F.shiftright(F.length(code), 2) - longer
+        return [F.xxhash64(size, F.lit(k), *[F.col(f"{before if i < k else after}{i}") for i in range(PIECES) if i != k])
+                for k in range(PIECES)]
+    return hashed.withColumn("rests", F.array(*rests(0, "_equal", "_equal"), *rests(1, "_before", "_after"))).drop(
+        "_code", *[f"{name}{k}" for name in parts for k in range(PIECES)])
 
-    def piece(k: int) -> Column:
-        start, end = F.shiftright(k * size, 2), F.shiftright((k + 1) * size, 2) + longer
-        rest = F.xxhash64(size, F.lit(k), _cut(code, F.lit(0), start), _cut(code, end))
-        return F.struct(rest.alias("rest"), F.lit(longer).alias("longer"), _cut(code, start, end).alias("piece"))
-    return F.array(*[piece(k) for k in range(PIECES)])
+
+def _pieces(code: Column) -> Column:
+    """The pieces in the order of ``rests``; where the line counts as ``longer``, with the extra character."""
+    return F.array(*[F.struct(F.lit(longer).alias("longer"),
+                              _cut(code, _cuts(code, k, longer), _cuts(code, k + 1, longer) + longer).alias("piece"))
+                     for longer in (0, 1) for k in range(PIECES)])
 
 
 def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -55,24 +74,24 @@ def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
             .withColumn("same", F.struct(F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))))
 
 
-def _with_pieces(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("pieces", once(
-        F.encode("line", "UTF-32"), lambda code: F.concat(_pieces(code, 0), _pieces(code, 1))))
-
-
 def _likely(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
     """``rows`` without most of those whose ``column`` is not in ``keys``, so that a join moves little."""
     return with_filter_flag(rows, column, member_filter(keys, column)).where("may_match").drop("may_match")
 
 
-def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame:
+def _near_lines(docs: DataFrame, keys: DataFrame, min_chars: int) -> DataFrame:
     """Places of lines that are one edit away from an earlier, different line."""
+    rests = keys.select("at", "same", F.explode("rests").alias("rest"))
+    # Rests that different lines have in common.
+    line = F.col("same.h2")
+    shared = stored(rests.groupBy("rest").agg(F.min(line).alias("low"), F.max(line).alias("high"))
+                    .where("low < high").select("rest"), "repeated-rests")
     # Of equal lines only the first takes part; the others go in any case.
-    rests = firsts.select(F.col("first").alias("at"), F.explode(F.array_distinct("rests")).alias("rest"))
-    shared = stored(rests.groupBy("rest").count().where("count > 1").select("rest"), "repeated-rests")
-    wanted = stored(_likely(rests, "rest", shared).join(shared, "rest").select("at", "rest"), "shared-rests")
-    near = _likely(_lines(docs, min_chars), "at", wanted)
-    pieces = _likely(_with_pieces(near).select("at", F.explode_outer("pieces").alias("p")).select("at", "p.*"),
+    wanted = stored(_likely(rests, "rest", shared).groupBy("rest", "same").agg(F.min("at").alias("at"))
+                    .join(shared, "rest").select("at", "rest"), "shared-rests")
+    near = _with_rests(_likely(_lines(docs, min_chars), "at", wanted))
+    pieces = near.select("at", F.explode(F.arrays_zip("rests", once(F.encode("line", "UTF-32"), _pieces).alias("pieces"))).alias("p"))
+    pieces = _likely(pieces.select("at", F.col("p.rests").alias("rest"), "p.pieces.*"),
                      "rest", shared).join(wanted, ["at", "rest"], "left_semi")
 
     # Equal-length lines meet at the same deleted character (``place``); a
@@ -109,14 +128,11 @@ def _near_lines(docs: DataFrame, firsts: DataFrame, min_chars: int) -> DataFrame
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text_key, dropped``: numbers (from 0) of each document's repeated lines."""
-    lines = _lines(docs, min_chars)
-    # ``pieces`` of a line depend on the line only, so any of its rows has them.
-    firsts = stored(_with_pieces(lines).groupBy("same").agg(
-        F.min("at").alias("first"), F.count("*").alias("n"),
-        F.first(F.transform("pieces", lambda p: p["rest"])).alias("rests")), "distinct-lines")
-    again = (lines.select("at", "same").join(firsts.where("n > 1").select("same", "first"), "same")
+    keys = stored(_with_rests(_lines(docs, min_chars)).select("at", "same", "rests"), "line-keys")
+    copied = stored(keys.groupBy("same").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1"), "copied-lines")
+    again = (_likely(keys.select("at", "same"), "same", copied).join(copied, "same")
              .where(F.col("at") > F.col("first")).select("at"))
-    dropped = again.unionByName(_near_lines(docs, firsts, min_chars)).select("at.*")
+    dropped = again.unionByName(_near_lines(docs, keys, min_chars)).select("at.*")
     return dropped.groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("dropped"))
 
 

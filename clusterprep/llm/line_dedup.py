@@ -83,7 +83,7 @@ def _near_lines(docs: DataFrame, keys: DataFrame, min_chars: int) -> DataFrame:
     """Places of lines that are one edit away from an earlier, different line."""
     rests = keys.select("at", "same", F.explode("rests").alias("rest"))
     # Rests that different lines have in common.
-    line = F.col("same.h2")
+    line = F.col("same.h1")
     shared = stored(rests.groupBy("rest").agg(F.min(line).alias("low"), F.max(line).alias("high"))
                     .where("low < high").select("rest"), "repeated-rests")
     # Of equal lines only the first takes part; the others go in any case.

@@ -1,4 +1,4 @@
-"""Near-duplicate lines: lines within one edit of an earlier line are removed.
+"""Repeated lines: lines that equal an earlier line, or are one edit away from one, are removed.
 
 Two lines are one edit apart when deleting one character makes them equal, in
 one of them or at the same place in both. Writing out every such variant of
@@ -17,7 +17,7 @@ from clusterprep.llm.bloom import member_filter, with_filter_flag
 from clusterprep.llm.stored import once, stored
 
 PIECES = 4      # _cuts relies on this number
-MIN_CHARS = 20  # shorter lines are too common to be copies
+MIN_CHARS = 20  # in shorter lines one edit makes another line ("Part 1", "Part 2"): only equal ones are copies
 
 
 def _cut(code: Column, start: Column, end: Column | None = None) -> Column:
@@ -65,8 +65,8 @@ def _pieces(code: Column) -> Column:
                      for longer in (0, 1) for k in range(PIECES)])
 
 
-def _lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """Long enough lines with their place and a key of their content. Lines are compared without outer white space."""
+def _lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
+    """Long enough lines, by default all that are not blank, with their place and a key of their content. Lines are compared without outer white space."""
     line = F.btrim("value", F.lit(" \t\n\x0b\f\r"))
     return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", "\n")).alias("line_no", "value"))
             .select(F.struct("doc_id", "text_key", "line_no").alias("at"), line.alias("line"))
@@ -128,7 +128,9 @@ def _near_lines(docs: DataFrame, keys: DataFrame, min_chars: int) -> DataFrame:
 
 def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``doc_id, text_key, dropped``: numbers (from 0) of each document's repeated lines."""
-    keys = stored(_with_rests(_lines(docs, min_chars)).select("at", "same", "rests"), "line-keys")
+    # Without rests, a short line takes part in the search for equal lines only.
+    rests = F.when(F.length("line") >= min_chars, F.col("rests")).alias("rests")
+    keys = stored(_with_rests(_lines(docs)).select("at", "same", rests), "line-keys")
     copied = stored(keys.groupBy("same").agg(F.min("at").alias("first"), F.count("*").alias("n")).where("n > 1"), "copied-lines")
     again = (_likely(keys.select("at", "same"), "same", copied).join(copied, "same")
              .where(F.col("at") > F.col("first")).select("at"))
@@ -139,10 +141,10 @@ def repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` with repeated lines removed from ``text``, and their number as ``n_dropped``.
 
-    A line of at least ``min_chars`` characters goes when an earlier line, in
-    order of ``doc_id`` and place, equals it or is one edit (a character put
-    in, taken out or replaced) away. Shorter lines always stay. Repeated rows
-    are one document: they lose the same lines. Null text stays null, and a
+    A line goes when an earlier line, in order of ``doc_id`` and place, equals
+    it, or is one edit (a character put in, taken out or replaced) away and
+    both have at least ``min_chars`` characters. Blank lines always stay.
+    Repeated rows are one document: they lose the same lines. Null text stays null, and a
     text may become empty. Other columns are kept.
     """
     dropped = stored(repeated_lines(docs, min_chars), "dropped-lines")

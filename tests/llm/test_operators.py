@@ -109,10 +109,17 @@ def test_lines_one_edit_apart(spark, docs, empty):
     near = [a[:10] + "X" + a[11:], a[:20] + a[21:], a + "s", "Z" + a, a[:10] + "XY" + a[12:], "short"]
     table = spark.createDataFrame([(i, t, "", 0, "", 0) for i, t in enumerate([a + "\nshort", *near])], SCHEMA)
     got = {r.doc_id: r.text for r in without_repeated_lines(table).collect()}
-    assert got == {0: a + "\nshort", 1: "", 2: "", 3: "", 4: "", 5: "", 6: "short"}
+    assert got == {0: a + "\nshort", 1: "", 2: "", 3: "", 4: "", 5: "", 6: ""}
     assert without_repeated_lines(docs).count() == docs.count() and without_repeated_lines(empty).count() == 0
 
 
+def test_equal_lines_go_whatever_their_length(spark):
+    texts = ["Part 1\n\n}", "Part 2\n\n}\nx", " Part 1 \nx\nx\n\ny"]
+    table = spark.createDataFrame([(i, t, "", 0, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.text, r.n_dropped) for r in without_repeated_lines(table).collect()}
+    assert got == {0: (texts[0], 0), 1: ("Part 2\n\nx", 1), 2: ("\ny", 3)}
+
+
 def test_benchmark_leaks(spark, docs, empty):
     item, other = words(50, 30), words(51, 30)
     benchmark = spark.createDataFrame([(1, item), (2, other), (3, None), (4, "two words")], "item_id long, text string")

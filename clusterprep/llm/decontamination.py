@@ -20,7 +20,7 @@ from clusterprep.llm.bloom import member_filter, with_filter_flag
 from clusterprep.llm.stored import once, stored
 
 SHINGLE = 5         # words
-SIMILARITY = 0.75   # least weighted Jaccard similarity of a leak
+SIMILARITY = 0.75   # least Jaccard similarity of a leak, weighted or plain
 BLOCKS, BLOCK_BITS = 21, 3
 RADIUS = BLOCKS - 1
 BROADCAST_ROWS = 1_000_000  # shingles of the benchmark; with more, Spark shuffles them
@@ -63,7 +63,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     """One row for each document and benchmark item found in it.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``. Words are compared in lower case, without punctuation. A shingle
+    ``text``. Words are compared in lower case, without punctuation. The
+    similarity is the larger of two: the plain one, and one where a shingle
     that several items share counts for less. Items of fewer than five words
     and null or empty texts match nothing. Repeated rows, and a null id, give
     one row like any other.
@@ -104,10 +105,13 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     own = F.array_distinct("shingles")
     common = F.filter("weighted", lambda x: F.array_contains("shingles", x["h"]))
     shared = F.aggregate(common, F.lit(0.0), lambda s, x: s + x["weight"])
+    # A shingle that only the window has weighs as much as the item's do on average.
+    size, extra = F.size("weighted"), F.size(own) - F.size(common)
+    weighted_similarity = shared / (F.col("total") * (1 + extra / size))
     match = [F.col(f"p.{c}").eqNullSafe(F.col(f"w.{c}")) for c in key]
     scored = (pairs.alias("p").join(windows.alias("w"), reduce(Column.__and__, match))
               .select("p.*", "w.shingles").join(weighted, "item")
-              .withColumn("similarity", shared / (F.col("total") + F.size(own) - F.size(common)))
+              .withColumn("similarity", F.greatest(weighted_similarity, F.size(common) / (size + extra)))
               .where(F.col("similarity") >= similarity))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best")
     return scored.groupBy("doc_id", "item_id").agg(best).select(

@@ -131,6 +131,15 @@ def test_benchmark_leaks(spark, docs, empty):
     assert benchmark_leaks(docs, benchmark).count() == 0 and benchmark_leaks(empty, benchmark).count() == 0
 
 
+def test_near_copies_of_benchmark_items_that_share_text(spark):
+    several_ids, template = words(52, 54), words(53, 24)
+    items = [(i, several_ids) for i in range(3)] + [(10 + i, f"{template} {words(100 + i, 26)}") for i in range(5)]
+    changed = [" ".join(t.split()[:40] + ["changed"] + t.split()[41:]) for t in (several_ids, items[3][1])]
+    table = spark.createDataFrame([(i, t, "", 0, "", 0) for i, t in enumerate(changed)], SCHEMA)
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks(table, spark.createDataFrame(items, "item_id long, text string")).collect()}
+    assert got == {(0, 0), (0, 1), (0, 2), (1, 10)}
+
+
 def test_repeated_passages_resist_shifts(spark, docs, empty):
     shared = words(60, 80)
     table = spark.createDataFrame([(i, f"{words(70 + i, 3 + i)} {shared} {words(80 + i, 30)}", "", 0, "", 0)

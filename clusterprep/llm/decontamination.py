@@ -25,18 +25,45 @@ BLOCKS, BLOCK_BITS = 21, 3
 RADIUS = BLOCKS - 1
 BROADCAST_ROWS = 1_000_000  # shingles of the benchmark; with more, Spark shuffles them
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese have no spaces between words: each character counts as one.
+UNSPACED = (r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3005-\u3007\u3041-\u30FA\u30FC-\u30FF\u3400-\u4DBF\u4E00-\u9FFF"
+            r"\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}")
+PUNCTUATION = r"\x00-\x2F\x3A-\x60\x7B-\x7F\u3000-\u3004\u3008-\u3040\u30FB\uFF00-\uFF0F\uFF1A-\uFF20\uFF3B-\uFF40\uFF5B-\uFF65"
+WORD = f"[^{PUNCTUATION}{UNSPACED}]+|[{UNSPACED}]"
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0))
+
+
+def _shingles(words: Column, size: int = SHINGLE) -> Column:
+    """The hashes of the ``size`` words from each word on."""
+    n = F.greatest(F.size(words) - size + 1, F.lit(0))
+    shifted = F.arrays_zip(*[F.slice(words, k + 1, n).alias(f"w{k}") for k in range(size)])
+    return F.transform(shifted, lambda x: F.xxhash64(*[x[f"w{k}"] for k in range(size)]))
 
 
 def _with_shingles(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``shingles``, the hashes of the five words from each word on."""
-    def hashes(words: Column) -> Column:
-        n = F.greatest(F.size(words) - SHINGLE + 1, F.lit(0))
-        shifted = F.arrays_zip(*[F.slice(words, k + 1, n).alias(f"w{k}") for k in range(SHINGLE)])
-        return F.transform(shifted, lambda x: F.xxhash64(*[x[f"w{k}"] for k in range(SHINGLE)]))
+    return rows.withColumn("shingles", once(_words(), lambda words: _shingles(words)))
+
+
+def _short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame | None:
+    """Places of the ``items`` of fewer than five words. Each is one shingle, which a window has or has not."""
+    sizes = [r["n_words"] for r in items.groupBy("n_words").count().collect()]
+    if not sizes:
+        return None
+
+    def windows(words: Column) -> Column:
+        return F.concat(*[F.transform(_shingles(words, n), lambda h, i: F.struct(
+            h.alias("h"), i.alias("start"), F.lit(n).alias("n_words"))) for n in sizes])
 
-    words = F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(WORD), F.lit(0))
-    return rows.withColumn("shingles", once(words, hashes))
+    wanted = items.select("item_id", "n_words", F.col("shingles")[0].alias("h"))
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    return (docs.select("doc_id", F.explode_outer(once(_words(), windows)).alias("w")).select("doc_id", "w.*")
+            .join(wanted, ["h", "n_words"])
+            .groupBy("doc_id", "item_id", "n_words").agg(F.min("start").alias("start"))
+            .select("doc_id", "item_id", F.lit(1.0).alias("similarity"), "start", "n_words"))
 
 
 def with_fingerprint(rows: DataFrame, key: list[str], hashes: str) -> DataFrame:
@@ -65,16 +92,23 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``. Words are compared in lower case, without punctuation. The
     similarity is the larger of two: the plain one, and one where a shingle
-    that several items share counts for less. Items of fewer than five words
-    and null or empty texts match nothing. Repeated rows, and a null id, give
+    that several items share counts for less. An item of fewer than five
+    words is found where all its words stand in order. In scripts without
+    spaces each character is a word. Texts without words match nothing. Repeated rows, and a null id, give
     one row like any other.
 
     Returns ``doc_id, item_id, start_word, n_words, similarity`` of the most
     similar window (of equal ones the first).
     """
-    shingled = _with_shingles(benchmark.select("item_id", "text").dropDuplicates()).where(F.size("shingles") > 0)
-    items = stored(shingled.select(F.monotonically_increasing_id().alias("item"), "item_id",
-                                   (F.size("shingles") + SHINGLE - 1).alias("n_words"), "shingles"), "benchmark-shingles")
+    def read(words: Column) -> Column:
+        whole = F.array(F.xxhash64(words))  # equals the hash of the same words one by one
+        return F.struct(F.size(words).alias("n_words"),
+                        F.when(F.size(words) < SHINGLE, whole).otherwise(_shingles(words)).alias("shingles"))
+
+    known = stored(benchmark.select("item_id", "text").dropDuplicates().select(
+        F.monotonically_increasing_id().alias("item"), "item_id", once(_words(), read).alias("r"))
+        .select("item", "item_id", "r.*").where("n_words > 0"), "benchmark-shingles")
+    items = known.where(F.col("n_words") >= SHINGLE)
     placed = items.select("item", "n_words", F.posexplode("shingles").alias("offset", "h"))
     starts = stored(placed.select("h", "n_words", "offset").distinct(), "benchmark-places")
     if starts.count() <= BROADCAST_ROWS:
@@ -112,7 +146,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     scored = (pairs.alias("p").join(windows.alias("w"), reduce(Column.__and__, match))
               .select("p.*", "w.shingles").join(weighted, "item")
               .withColumn("similarity", F.greatest(weighted_similarity, F.size(common) / (size + extra)))
-              .where(F.col("similarity") >= similarity))
+              .where(F.col("similarity") >= similarity).select("doc_id", "item_id", "similarity", "start", "n_words"))
+    short = _short_leaks(docs, known.where(F.col("n_words") < SHINGLE))
+    if short is not None:
+        scored = scored.unionByName(short)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best")
     return scored.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_words", "best.similarity")

@@ -140,6 +140,16 @@ def test_near_copies_of_benchmark_items_that_share_text(spark):
     assert got == {(0, 0), (0, 1), (0, 2), (1, 10)}
 
 
+def test_short_benchmark_items_and_scripts_without_spaces(spark):
+    chinese, japanese = "请问地球到太阳的平均距离大约是多少公里？", "日本で一番高い山は富士山です。"
+    benchmark = spark.createDataFrame([(1, "Boiling point?"), (2, "one two three four"), (3, chinese), (4, japanese), (5, "山"),
+                                       (6, "?!")], "item_id long, text string")
+    texts = ["the boiling, point of one two three", "zero one two three four five", f"今天的题目：{chinese}答案在下面。", f"問題。{japanese}正解", "point boiling"]
+    table = spark.createDataFrame([(i, t, "", 0, "", 0) for i, t in enumerate(texts)], SCHEMA)
+    got = {(r.doc_id, r.item_id, r.start_word, r.n_words) for r in benchmark_leaks(table, benchmark).collect()}
+    assert got == {(0, 1, 1, 2), (1, 2, 1, 4), (2, 3, 5, 19), (3, 4, 2, 14), (3, 5, 9, 1)}
+
+
 def test_repeated_passages_resist_shifts(spark, docs, empty):
     shared = words(60, 80)
     table = spark.createDataFrame([(i, f"{words(70 + i, 3 + i)} {shared} {words(80 + i, 30)}", "", 0, "", 0)

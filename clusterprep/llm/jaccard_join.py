@@ -123,13 +123,31 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     to; its id is its smallest ``doc_id``. Null texts and texts without words
     are linked with nothing. Repeated rows are each reported.
     """
+    return _with_first(docs).select(
+        "doc_id", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.col("first.doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
+
+
+def near_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key`` of the documents that are not the first of their component.
+
+    The first has the smallest ``doc_id`` (null last), then the smallest
+    ``text_key``, the 64-bit hash of the text. So texts that share a ``doc_id``
+    are told apart.
+    """
+    other = ~(F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key")))
+    return _with_first(docs).where((F.col("n") > 0) & other).select("doc_id", "text_key").distinct()
+
+
+def _with_first(docs: DataFrame) -> DataFrame:
+    """``doc_id, text_key, n`` of each row, and ``first``: the first document of its component, null without words."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     described = stored(texts.mapInPandas(
         _describe, "doc_id long, text_key long, n long, shingle_set long, keys array<long>, point binary"), "shingle-points")
     # Documents with the same set are one node, so groups of copies never meet.
     nodes = stored(described.where("n > 0").groupBy(F.col("shingle_set").alias("node")).agg(
-        F.min("doc_id").alias("least_id"), F.min(F.struct("text_key", "n", "keys", "point")).alias("d"))
-        .select("node", "least_id", "d.*"), "shingle-nodes")
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("least"), F.min(F.struct("text_key", "n", "keys", "point")).alias("d"))
+        .select("node", "least", "d.*"), "shingle-nodes")
 
     keyed = nodes.select("node", F.explode("keys").alias("key"))
     shared = stored(keyed.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
@@ -170,9 +188,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     more = _verified(stored(pairs, "possible-links"), sets)
 
     groups = components(links.unionByName(more))
-    named = nodes.select("node", "least_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = stored(named.groupBy("component").agg(F.min("least_id").alias("component_id")), "component-ids")
-    ids = stored(named.join(least, "component").select(F.col("node").alias("shingle_set"), "component_id"), "document-components")
-    return described.select("doc_id", "n", "shingle_set").join(ids, "shingle_set", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"),
-        F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    named = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = stored(named.groupBy("component").agg(F.min("least").alias("first")), "component-firsts")
+    ids = stored(named.join(least, "component").select(F.col("node").alias("shingle_set"), "first"), "document-components")
+    return described.select("doc_id", "text_key", "n", "shingle_set").join(ids, "shingle_set", "left").drop("shingle_set")

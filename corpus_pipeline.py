@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterprep.llm.bloom import without_ids
+from clusterprep.llm.bloom import repeat_filter, with_filter_flag, without_ids
 from clusterprep.llm.decontamination import benchmark_leaks
-from clusterprep.llm.jaccard_join import similar_documents
+from clusterprep.llm.jaccard_join import near_copies
 from clusterprep.llm.line_dedup import without_repeated_lines
 from clusterprep.llm.mixing import mixed_documents
 from clusterprep.llm.quality import ACCEPT_SCORE, fit_quality_model, with_quality_score
@@ -35,9 +35,18 @@ def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    copies = similar_documents(docs).where("component_id != doc_id").select("doc_id")
-    return without_ids(docs, stored(copies, "near-copies"))
+    """One document of each group of near copies: the one with the smallest id.
+
+    Rows that repeat both ``doc_id`` and text are one document, and stay as one
+    row. Different texts with the same ``doc_id`` are different documents.
+    """
+    document = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
+    copies = stored(near_copies(docs).select(F.struct("doc_id", "text_key").alias("_document")), "near-copies")
+    kept = without_ids(docs.withColumn("_document", document), copies, "_document")
+    # Only rows that may be repeated are shuffled.
+    flagged = with_filter_flag(kept, "_document", repeat_filter(docs.select(document.alias("_document")), "_document"), "_repeated")
+    return (flagged.where(~F.col("_repeated")).unionByName(flagged.where("_repeated").dropDuplicates(["doc_id", "text"]))
+            .select(docs.columns))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from clusterprep.llm.passages import repeated_passages
 from clusterprep.llm.personal_data import personal_data, span_list
 from clusterprep.llm.quality import fit_quality_model, with_quality_score
 from clusterprep.llm.token_counts import token_counts
+from corpus_pipeline import distinct_documents
 
 SCHEMA = "doc_id long, text string, source string, count long, key string, n long"
 
@@ -181,6 +182,16 @@ def test_similar_documents_match_brute_force(spark, docs, empty):
     assert similar_documents(empty).count() == 0
 
 
+def test_one_document_of_each_group_of_near_copies_stays(spark, docs):
+    a, b, c = words(90, 60), words(91, 60), words(92, 60)
+    rows = [(1, a), (1, a), (2, b), (2, a + " more"), (3, c), (3, c + " more"), (4, None), (4, None), (None, b), (5, "")]
+    table = spark.createDataFrame([(i, t, "", 0, "", 0) for i, t in rows], SCHEMA)
+    got = [(r.doc_id, r.text) for r in distinct_documents(spark, table, "").collect()]
+    assert len(got) == 5 and {(1, a), (2, b), (4, None), (5, "")} < set(got)
+    assert len(set(got) & {(3, c), (3, c + " more")}) == 1
+    assert distinct_documents(spark, docs, "").columns == docs.columns
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40) if i != 20], "a long, b long")
     assert {r.node: r.component for r in components(links).collect()} == {i: 0 if i <= 20 else 21 for i in range(41)}

@@ -103,7 +103,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     """Fit on at most ``sample_rows`` labelled documents, chosen by a hash of ``doc_id``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; other values are
-    left out). A fifth of the sample sets the score's scale. With labels of one
+    left out). Of several rows with one ``doc_id`` the smallest text counts.
+    A fifth of the sample sets the score's scale. With labels of one
     class only, or none, every document gets that class's score (good if none).
     """
     chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
@@ -115,9 +116,11 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
             yield pd.DataFrame({"doc_id": b["doc_id"], "quality": b["quality"],
                                 "found": [indicators(t).astype(np.uint32).tobytes() for t in b["text"]]})
 
+    # Repeated ids are reduced first, so the bound holds for the rows collected too.
     sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+              .groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
               .mapInPandas(read, "doc_id long, quality int, found binary").toPandas()
-              .drop_duplicates("doc_id").sort_values("doc_id", key=lambda c: (c * 2_654_435_761) % 2 ** 32))
+              .sort_values("doc_id", key=lambda c: (c * 2_654_435_761) % 2 ** 32))
     rows = [np.frombuffer(x, np.uint32) for x in sample["found"]]
     good = sample["quality"].to_numpy() == 1
     zero = np.zeros(2 ** FEATURE_BITS)

@@ -87,6 +87,15 @@ def test_quality_on_held_out_documents(spark, docs, sf001):
     assert len(scored) == docs.count() and all(0 <= r.score <= 1 for r in scored)
 
 
+def test_quality_fit_collects_one_row_per_document(spark, monkeypatch):
+    table = spark.createDataFrame([(i % 4 if i < 8 else 0, words(i % 4, 9)) for i in range(500)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(4)], "doc_id long, quality int")
+    collected, collect = [], type(table).toPandas
+    monkeypatch.setattr(type(table), "toPandas", lambda df: collected.append(collect(df)) or collected[-1])
+    fit_quality_model(table, labels)
+    assert [len(rows) for rows in collected] == [4]
+
+
 def test_source_targets():
     assert source_targets([("a", 100), ("b", 100), (None, 100)]) == {"a": 200.0, "b": 250 / 3, None: 500 / 3}
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterprep.llm.decontamination import benchmark_leaks
+from clusterprep.llm.divergence import source_divergence
 from clusterprep.llm.exact_dedup import exact_duplicates
 from clusterprep.llm.jaccard_join import similar_documents
 from clusterprep.llm.licences import licence_notices
@@ -17,6 +18,7 @@ from clusterprep.llm.passages import repeated_passages
 from clusterprep.llm.personal_data import KINDS, personal_data, span_list
 from clusterprep.llm.quality import ACCEPT_SCORE, fit_quality_model, with_quality_score
 from clusterprep.llm.token_counts import token_counts
+from clusterprep.llm.sharding import shuffled_shards
 from clusterprep.plans.tables import table
 
 
@@ -83,3 +85,16 @@ def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by similar word shingles."""
     return similar_documents(table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard and place of each document after a shuffle of the whole corpus; shards hold equally many rows."""
+    text = F.coalesce("text", F.lit(""))
+    return shuffled_shards(table(spark, data_dir, "documents")).select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Differences in wording between the sources of each language."""
+    return source_divergence(table(spark, data_dir, "documents"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -75,14 +75,14 @@ def _share(count: Column, size: Column, terms: Column) -> Column:
     return F.lit(1) + F.call_function("div", part, whole)
 
 
-def _shared_quadrants(rows: np.ndarray, columns: np.ndarray, width: int, apart: bool) -> tuple[np.ndarray, ...]:
+def _shared_quadrants(rows: np.ndarray, columns: np.ndarray, width: int, tile: int, apart: bool) -> tuple[np.ndarray, ...]:
     """Smallest quadrants to compare, as ``(row, other row, column)`` in units of ``LEAF``.
 
-    The walk starts from quadrants of side ``TILE``. It leaves out those in
+    The walk starts from quadrants of side ``tile``. It leaves out those in
     which neither row has a count and goes on with the quarters of the others.
     """
-    column = np.arange(-(-width // TILE))
-    row, other, side = np.zeros_like(column), np.full_like(column, int(apart)), TILE
+    column = np.arange(-(-width // tile))
+    row, other, side = np.zeros_like(column), np.full_like(column, int(apart)), tile
     while True:
         full = np.unique(rows // side * width + columns // side)
         open_ = np.isin(row * width + column, full) | np.isin(other * width + column, full)
@@ -116,7 +116,7 @@ def _differences(rows: np.ndarray, columns: np.ndarray, shares: np.ndarray, zero
 
     side = len(empty)
     total, seen = np.zeros((side, side, LEAF, LEAF), np.int64), np.zeros((side, side), np.int64)
-    row, other, column = _shared_quadrants(rows, columns, width, apart)
+    row, other, column = _shared_quadrants(rows, columns, width, len(zero) // 2, apart)
     for start in range(0, len(row), STEP):
         r, o, c = (x[start:start + STEP] for x in (row, other, column))
         gaps = np.abs(quadrants[place(r, c)][:, :, None] - quadrants[place(o, c)][:, None]).sum(axis=-1)
@@ -125,41 +125,46 @@ def _differences(rows: np.ndarray, columns: np.ndarray, shares: np.ndarray, zero
     return total.transpose(0, 2, 1, 3).reshape(len(zero), -1), seen.repeat(LEAF, 0).repeat(LEAF, 1)
 
 
-def _compare_sources(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
-    """What one block of terms adds to the difference of each pair of sources."""
-    lang, low, high, block = key
-    own, counts = cells[cells["term"].isna()].sort_values("row"), cells[cells["term"].notna()]
-    zero = np.zeros(2 * TILE, np.int64)
-    zero[own["row"]] = own["share"]
-    # Terms of the same sources stand together, which leaves larger quadrants empty.
-    by_term = counts.groupby("term")["row"].agg(["min", "max", "count"]).sort_values(["min", "max", "count"])
-    columns = by_term.index.get_indexer(counts["term"])
-    total, seen = _differences(counts["row"].to_numpy(), columns, counts["share"].to_numpy(), zero, low != high)
-    first, second = own["row"].to_numpy(), own["row"].to_numpy()
-    i, j = np.nonzero((first[:, None] < second) & ((first[:, None] < TILE) & (second >= TILE) if low != high else True))
-    a, b = first[i], second[j]
-    # The terms that no quadrant held are counted once, with the first block.
-    unseen = (int(own["terms"].iat[0]) if block == 0 and len(own) else 0) - seen[a, b]
-    names, value = own["source"].to_numpy(), total[a, b] + unseen * np.abs(zero[a] - zero[b])
-    used = (seen[a, b] > 0) | (block == 0)
-    return pd.DataFrame({"lang": lang, "source": names[i][used], "other": names[j][used], "value": value[used]})
-
-
-def _by_pair(cells: DataFrame, groups: DataFrame) -> DataFrame:
+def _source_comparer(tile: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """A function that finds what one block of terms adds to the difference of each pair of sources."""
+
+    def compare(key: tuple, cells: pd.DataFrame) -> pd.DataFrame:
+        lang, low, high, block = key
+        own, counts = cells[cells["term"].isna()].sort_values("row"), cells[cells["term"].notna()]
+        zero = np.zeros(2 * tile, np.int64)
+        zero[own["row"]] = own["share"]
+        # Terms of the same sources stand together, which leaves larger quadrants empty.
+        by_term = counts.groupby("term")["row"].agg(["min", "max", "count"]).sort_values(["min", "max", "count"])
+        columns = by_term.index.get_indexer(counts["term"])
+        total, seen = _differences(counts["row"].to_numpy(), columns, counts["share"].to_numpy(), zero, low != high)
+        row, names = own["row"].to_numpy(), own["source"].to_numpy()
+        across = (row[:, None] < tile) & (row >= tile) if low != high else True
+        i, j = np.nonzero((row[:, None] < row) & across)
+        a, b = row[i], row[j]
+        # The terms that no quadrant held are counted once, with the first block.
+        unseen = (int(own["terms"].iat[0]) if block == 0 and len(own) else 0) - seen[a, b]
+        value = total[a, b] + unseen * np.abs(zero[a] - zero[b])
+        used = (seen[a, b] > 0) | (block == 0)
+        return pd.DataFrame({"lang": lang, "source": names[i][used], "other": names[j][used], "value": value[used]})
+
+    return compare
+
+
+def _by_pair(cells: DataFrame, groups: DataFrame, side: int, block_terms: int) -> DataFrame:
     """``lang, source, other, value`` for each pair of sources of a language, in one direction."""
-    blocks = F.greatest(F.ceil(F.col("terms") / BLOCK_TERMS), F.lit(1)).cast("int")
-    tile = F.floor(F.col("number") / TILE).cast("int")
+    blocks = F.greatest(F.ceil(F.col("terms") / block_terms), F.lit(1)).cast("int")
+    tile = F.floor(F.col("number") / side).cast("int")
     columns = ["lang", "source", "number", "sources", "terms"]
     rows = cells.where("term != ''").select(*columns, "term", "share", F.pmod(F.xxhash64("term"), blocks).cast("int").alias("block"))
     own = groups.select(*columns, F.lit(None).cast("string").alias("term"),
                         F.coalesce(_share(F.lit(0), F.col("size"), F.col("terms")), F.lit(0)).alias("share"),
                         F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"))
     met = (rows.unionByName(own).withColumn("tile", tile)
-           .withColumn("met", F.explode(F.sequence(F.lit(0), F.floor((F.col("sources") - 1) / TILE).cast("int"))))
+           .withColumn("met", F.explode(F.sequence(F.lit(0), F.floor((F.col("sources") - 1) / side).cast("int"))))
            .withColumn("low", F.least("tile", "met")).withColumn("high", F.greatest("tile", "met"))
            .select("lang", "low", "high", "block", "source", "terms", "term", "share",
-                   (F.col("number") % TILE + F.when(F.col("tile") > F.col("low"), TILE).otherwise(0)).cast("int").alias("row")))
-    return (met.groupBy("lang", "low", "high", "block").applyInPandas(_compare_sources, PAIRS)
+                   (F.col("number") % side + F.when(F.col("tile") > F.col("low"), side).otherwise(0)).cast("int").alias("row")))
+    return (met.groupBy("lang", "low", "high", "block").applyInPandas(_source_comparer(side), PAIRS)
             .groupBy("lang", "source", "other").agg(F.sum("value").alias("value")))
 
 
@@ -168,7 +173,8 @@ def _ranked(rows: DataFrame) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(order))
 
 
-def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS) -> DataFrame:
+def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int = TOP_TERMS,
+                      tile: int = TILE, block_terms: int = BLOCK_TERMS) -> DataFrame:
     """How far each source's words are from those of other sources and of its language.
 
     Reads ``text``, ``lang`` and ``source``; a null counts as an empty string.
@@ -184,6 +190,9 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
     Part ``term`` has the source's ``top_terms`` terms whose share is farthest
     above the language's. A source without terms is compared all the same; the
     only source of a language has no pairs. An empty table gives an empty result.
+
+    A task compares ``tile`` sources (a power of two, 8 or more) with as many
+    others over about ``block_terms`` terms.
     """
     names = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
     counted = docs.select(*names[:2], names[2].cast("binary").alias("text")).mapInArrow(_count_terms, COUNTS)
@@ -207,4 +216,4 @@ def source_divergence(docs: DataFrame, min_docs: int = MIN_DOCS, top_terms: int
                     .where("value > 0")).where(F.col("rank") <= top_terms)
     ways = F.array(*[F.struct(F.col(a).alias("source"), F.lit("pair").alias("part"), F.col(b).alias("item"))
                      for a, b in (("source", "other"), ("other", "source"))])
-    return terms.unionByName(_ranked(_by_pair(cells, groups).select("lang", F.inline(ways), "value")))
+    return terms.unionByName(_ranked(_by_pair(cells, groups, tile, block_terms).select("lang", F.inline(ways), "value")))

@@ -6,7 +6,6 @@ from collections import Counter
 
 import pytest
 
-from clusterprep.llm import divergence
 from clusterprep.llm.divergence import source_divergence
 
 SCHEMA = "doc_id long, text string, lang string, source string, value long, term string, rank int"
@@ -44,19 +43,17 @@ def made_up_rows(seed, sources, n):
     rows = []
     for i in range(n):
         source, lang = rng.choice(names), rng.choice(["x", "x", "y", None])
-        own = vocabulary[hash(source or "") % 7 * 10:][:60]
+        own = vocabulary[len(names) * names.index(source) % 7 * 10:][:60]
         text = rng.choice([" ", "1", "-\n"]).join(w.upper() if rng.random() < .1 else w for w in rng.choices(own, k=rng.randint(0, 30)))
         rows.append((i, text, lang, source, 0, "t", 1))
     return rows + [(n, None, "x", "empty", 0, "", 0), (n, "rare", "alone", "only", 0, "", 0), (None, None, None, None, None, None, None)]
 
 
 @pytest.mark.parametrize("seed, sources, tile, block", [(1, 5, 256, 1024), (2, 40, 16, 8), (3, 17, 8, 64)])
-def test_equals_a_plain_count(spark, monkeypatch, seed, sources, tile, block):
+def test_equals_a_plain_count(spark, seed, sources, tile, block):
     rows = made_up_rows(seed, sources, 600)
     rows += rows[:50]  # repeated rows
-    monkeypatch.setattr(divergence, "TILE", tile)
-    monkeypatch.setattr(divergence, "BLOCK_TERMS", block)
-    got = source_divergence(spark.createDataFrame(rows, SCHEMA), min_docs=4, top_terms=6).collect()
+    got = source_divergence(spark.createDataFrame(rows, SCHEMA), 4, 6, tile, block).collect()
     assert sorted(map(tuple, got)) == brute_force(rows, 4, 6)
 
 

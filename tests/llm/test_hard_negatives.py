@@ -33,7 +33,7 @@ def test_equals_a_sort_of_all_rows(spark, monkeypatch, per_scan):
     rows = [(i, label, [round(2 * (x + rng.gauss(0, 1))) / 8 for x in centre[label]], "x", 1)
             for i, label in enumerate(rng.choices("abc", [6, 2, 1], k=700))]
     rows += [(900 + i, "c", rows[3][2], None, None) for i in range(300)]  # one very common vector
-    rows += [(2001, None, [1.0] * 6, "", 0), (2002, "a", None, "", 0), (2003, "a", [1.0, None, 1, 1, 1, 1], "", 0),
+    rows += [(2001, None, [1.0] * 6, "", 0), (2002, "a", None, "", 0), (2003, "a", [1.0, None, 1.0, 1.0, 1.0, 1.0], "", 0),
              (2010, "a", [float("nan")] * 6, "", 0), (2020, "b", [float("inf")] * 6, "", 0), (None, "a", [1.0] * 6, "", 0)]
     got = hard_negatives(spark.createDataFrame(rows, SCHEMA).repartition(5), F.col("vec_id") % 50 == 0).collect()
     want = brute_force(rows, lambda i: i % 50 == 0)

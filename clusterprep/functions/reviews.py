@@ -1,8 +1,8 @@
 """Per-review expressions: completeness, helpfulness ratio and time flags.
 
 Time flags are computed from the epoch seconds by integer arithmetic, so they
-are the UTC calendar whatever the session time zone is. 1970-01-01 was a
-Thursday, hence the ``+ 3`` that makes Monday day 0.
+follow the zone asked for (UTC by default) whatever the session time zone is.
+1970-01-01 was a Thursday, hence the ``+ 3`` that makes Monday day 0.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ REVIEW_SCHEMA = ("asin string, helpful array<bigint>, overall double, reviewText
 SECONDS_PER_DAY = 86400
 # Second of the day from which a time counts as afternoon (11:59:59).
 PM_FROM_SECOND = 11 * 3600 + 59 * 60 + 59
+# First and last second of the years 1 to 9999, for which time zone rules are looked up.
+ZONED_SECONDS = (-62_135_596_800, 253_402_300_799)
 
 
 def _col(c) -> Column:
@@ -42,9 +44,14 @@ def helpful_pair_ok(helpful="helpful") -> Column:
     return (F.size(h) >= 2) & F.get(h, 0).isNotNull() & F.get(h, 1).isNotNull()
 
 
+def finite_rating(overall="overall") -> Column:
+    """True when the rating is a finite number; one that is not would spoil the scaling of all others."""
+    return F.abs(_col(overall)) < F.lit(float("inf"))
+
+
 def usable_review() -> Column:
-    """A review that can be turned into features: complete, with a usable vote pair."""
-    return no_missing_field() & helpful_pair_ok()
+    """A review that can be turned into features: complete, with a finite rating and a usable vote pair."""
+    return no_missing_field() & finite_rating() & helpful_pair_ok()
 
 
 def pair_ratio(pair="helpful") -> Column:
@@ -60,6 +67,19 @@ def pair_ratio(pair="helpful") -> Column:
             .otherwise(num / den))
 
 
+def local_seconds(ts, tz: str = "UTC") -> Column:
+    """What clocks in ``tz`` showed at epoch seconds ``ts``, as seconds since 1970-01-01 00:00:00 on those clocks.
+
+    Daylight saving time and past rules of the zone are taken into account.
+    Times outside the years 1 to 9999 get the offset of the nearest of them.
+    """
+    t = _col(ts)
+    if tz == "UTC":
+        return t
+    ruled = F.greatest(F.lit(ZONED_SECONDS[0]), F.least(F.lit(ZONED_SECONDS[1]), t))
+    return t + F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(ruled), tz)) - ruled
+
+
 def _second_of_day(ts) -> Column:
     return F.pmod(_col(ts), F.lit(SECONDS_PER_DAY))
 
@@ -70,24 +90,24 @@ def _monday_based_weekday(ts) -> Column:
     return F.pmod(days.cast("bigint") + F.lit(3), F.lit(7))
 
 
-def is_weekday(ts) -> Column:
-    """1.0 when the UTC date of epoch seconds ``ts`` is Monday to Friday, else 0.0."""
-    return (_monday_based_weekday(ts) < 5).cast("double")
+def is_weekday(ts, tz: str = "UTC") -> Column:
+    """1.0 when the date in ``tz`` at epoch seconds ``ts`` is Monday to Friday, else 0.0."""
+    return (_monday_based_weekday(local_seconds(ts, tz)) < 5).cast("double")
 
 
-def is_weekend(ts) -> Column:
-    """1.0 on Saturday and Sunday (UTC), else 0.0."""
-    return (_monday_based_weekday(ts) >= 5).cast("double")
+def is_weekend(ts, tz: str = "UTC") -> Column:
+    """1.0 on Saturday and Sunday in ``tz``, else 0.0."""
+    return (_monday_based_weekday(local_seconds(ts, tz)) >= 5).cast("double")
 
 
-def is_am(ts) -> Column:
-    """1.0 strictly before 11:59:59 UTC, else 0.0 (11:59:59 itself is afternoon)."""
-    return (_second_of_day(ts) < PM_FROM_SECOND).cast("double")
+def is_am(ts, tz: str = "UTC") -> Column:
+    """1.0 strictly before 11:59:59 in ``tz``, else 0.0 (11:59:59 itself is afternoon)."""
+    return (_second_of_day(local_seconds(ts, tz)) < PM_FROM_SECOND).cast("double")
 
 
-def is_pm(ts) -> Column:
-    """1.0 from 11:59:59 UTC on, else 0.0."""
-    return (_second_of_day(ts) >= PM_FROM_SECOND).cast("double")
+def is_pm(ts, tz: str = "UTC") -> Column:
+    """1.0 from 11:59:59 in ``tz`` on, else 0.0."""
+    return (_second_of_day(local_seconds(ts, tz)) >= PM_FROM_SECOND).cast("double")
 
 
 def review_length(text="reviewText") -> Column:

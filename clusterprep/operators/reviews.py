@@ -40,11 +40,12 @@ def drop_incomplete(df: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
     return df.where(no_missing_field(columns))
 
 
-def review_features(df: DataFrame, keep=()) -> DataFrame:
+def review_features(df: DataFrame, keep=(), tz: str = "UTC") -> DataFrame:
     """The seven unscaled features of every usable review.
 
-    A review is usable when its nine fields are non-null and ``helpful`` has
-    at least two elements, the first two non-null. ``keep`` columns are passed
+    A review is usable when its nine fields are non-null, its rating is finite
+    and ``helpful`` has at least two elements, the first two non-null. Days and
+    times of day are those in the time zone ``tz``. ``keep`` columns are passed
     through in front of the features.
     """
     t = F.col("unixReviewTime")
@@ -52,10 +53,10 @@ def review_features(df: DataFrame, keep=()) -> DataFrame:
         *keep,
         F.col("overall").cast("double").alias("score"),
         review_length("reviewText").alias("reviewLength"),
-        is_weekday(t).alias("weekDay"),
-        is_weekend(t).alias("weekend"),
-        is_am(t).alias("AM"),
-        is_pm(t).alias("PM"),
+        is_weekday(t, tz).alias("weekDay"),
+        is_weekend(t, tz).alias("weekend"),
+        is_am(t, tz).alias("AM"),
+        is_pm(t, tz).alias("PM"),
         pair_ratio("helpful").alias("pctHelpful"))
 
 
@@ -101,9 +102,9 @@ def scale_features(features: DataFrame, bounds: DataFrame | None = None, keep=()
     return joined.select(*keep, *cols)
 
 
-def prepare_reviews(df: DataFrame, keep=()) -> DataFrame:
+def prepare_reviews(df: DataFrame, keep=(), tz: str = "UTC") -> DataFrame:
     """Raw reviews to the seven scaled features (the review-cleaning job)."""
-    feats = review_features(df, keep=keep)
+    feats = review_features(df, keep=keep, tz=tz)
     return scale_features(feats, keep=keep)
 
 

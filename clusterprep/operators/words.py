@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterprep.functions.text import split_words, tokens
+from clusterprep.storage import checkpointed
 
 DIALECTS = ("tokens", "split")
+COMMON_WORDS = 10_000
 
 
 def _words(text_col, dialect: str):
@@ -43,6 +45,39 @@ def word_count(df: DataFrame, text_col: str = "value", dialect: str = "tokens")
             .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
 
 
+def word_weights(df: DataFrame, text_col: str = "value", key: str = "file_name",
+                 dialect: str = "tokens") -> DataFrame:
+    """How much each word sets its file apart: ``key, word, count, files, weight``.
+
+    ``df`` holds the files' lines; all rows with the same ``key`` are one file.
+    ``weight`` is ``count * ln(N / files)``, where ``files`` of the N files have
+    the word. A file without words counts towards N and gives no row.
+
+    A common word has a row for nearly every file, so joining its number of
+    files by a shuffle would put them all into one task. At most
+    ``COMMON_WORDS`` words can each hold more than one in ``COMMON_WORDS`` of
+    the rows; theirs are joined by broadcast, the others by a shuffle.
+    """
+    total = df.select(F.count_distinct(key)).first()[0]
+    counts = checkpointed(df.select(key, F.explode(_words(F.col(text_col), dialect)).alias("word"))
+                          .groupBy(key, "word").agg(F.count(F.lit(1)).alias("count")))
+    rows = counts.count()
+    files = checkpointed(counts.groupBy("word").agg(F.count(F.lit(1)).alias("files")))
+    is_common = F.col("files") * COMMON_WORDS > rows
+    marked = counts.join(F.broadcast(files.where(is_common)), "word", "left")
+    joined = marked.where(F.col("files").isNotNull()).unionByName(
+        marked.where(F.col("files").isNull()).drop("files").join(files.where(~is_common), "word"))
+    return joined.select(key, "word", "count", "files",
+                         (F.col("count") * F.log(F.lit(total) / F.col("files"))).alias("weight"))
+
+
+def differing_counts(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
+    """Words that two word counts do not agree on: ``word`` and each one's count, 0 where it lacks the word."""
+    a, b = (counts.select("word", F.col("count").alias(name)) for counts, name in zip((left, right), names))
+    both = a.join(b, "word", "full").select("word", *[F.coalesce(n, F.lit(0)).alias(n) for n in names])
+    return both.where(F.col(names[0]) != F.col(names[1]))
+
+
 def top_words(counts: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most frequent words: ``rank int, word string, count bigint``.
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from clusterprep.functions.vectors import is_valid_vector, literal_vector
 from clusterprep.operators import kmeans as km
 from clusterprep.operators.reviews import feature_vectors, review_features, scale_features
+from clusterprep.operators.seeding import spread_seeds
 from clusterprep.operators.vectors import feature_line_vectors
 from clusterprep.plans.reviews import scaled_review_vectors
 from clusterprep.plans.tables import table
@@ -181,11 +182,16 @@ def kmeans_resume_job(spark: SparkSession, data_dir: str,
     return _frame(spark, _final_rows(res), _FINAL)
 
 
-def review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reviews -> scaled features -> k = 3 from saved set ``k3_start``: sizes and centres."""
+def fit_review_clusters(spark: SparkSession, data_dir: str) -> km.KMeansResult:
+    """Reviews -> scaled features -> k = 3 from saved set ``k3_start``."""
     _, init = seed_centres(spark, data_dir, "k3_start", 0)
-    res = km.lloyd(scaled_review_vectors(spark, data_dir), init, stop="sum_sq", tol=TOL,
-                   max_iter=MAX_ITER)
+    return km.lloyd(scaled_review_vectors(spark, data_dir), init, stop="sum_sq", tol=TOL,
+                    max_iter=MAX_ITER)
+
+
+def review_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes and centres of the three clusters of the reviews."""
+    res = fit_review_clusters(spark, data_dir)
     rows = [(c, int(res.sizes.get(c, 0)), res.centres[c]) for c in sorted(res.centres)]
     return _frame(spark, rows, [("cluster", T.IntegerType()), ("size", T.LongType()),
                                 ("center", _VEC)])
@@ -370,6 +376,23 @@ def kmeans_best_of_seeds(spark: SparkSession, data_dir: str, seeds=range(1, 6))
                                 ("cost", T.DoubleType())])
 
 
+def kmeans_plus_plus_init(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k = 3 from three kinds of starting centres, sharing scans: ``seeding, centers, cost``.
+
+    ``plus_plus`` starts from centres drawn apart from each other, ``random``
+    from three points, and ``md5`` from those of :func:`kmeans_classify_job`.
+    """
+    pts = points(spark, data_dir)
+    inits = {"plus_plus": spread_seeds(pts, 3, SEED), "random": _sample_init(pts, 3, SEED + 1),
+             "md5": _sample_init(pts, 3)}
+    res = km.lloyd_many(pts, inits, stop="max_l2", tol=TOL, max_iter=MAX_ITER)
+    stats = km.costs_and_sizes(pts, {n: r.centres for n, r in res.items()})
+    rows = [(n, [r.centres[c] for c in sorted(r.centres)], math.fsum(s.cost for s in stats[n].values()))
+            for n, r in res.items()]
+    return _frame(spark, rows, [("seeding", T.StringType()), ("centers", T.ArrayType(_VEC)),
+                                ("cost", T.DoubleType())])
+
+
 def feature_json_clusters(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Feature JSON lines -> stored keyed vectors -> k = 3 -> every vector labelled.

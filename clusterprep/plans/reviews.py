@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clusterprep.functions.reviews import (
-    REVIEW_COLUMNS, is_am, is_pm, is_weekday, is_weekend, pair_ratio)
+    REVIEW_COLUMNS, finite_rating, is_am, is_pm, is_weekday, is_weekend, pair_ratio)
 from clusterprep.functions.text import utf16_length
 from clusterprep.operators.reviews import (
-    drop_incomplete, feature_bounds, feature_vectors, null_profile,
+    SCALED_FEATURES, drop_incomplete, feature_bounds, feature_vectors, null_profile,
     prepare_reviews, review_features)
 from clusterprep.plans.tables import table
 from clusterprep.sources.reviews import (
@@ -17,16 +19,36 @@ from clusterprep.sources.reviews import (
 from clusterprep.sources.vectors import read_vectors, write_vectors
 from clusterprep.storage import checkpointed, new_run_dir
 
+log = logging.getLogger(__name__)
+
 
 def _reviews(spark, data_dir):
     return table(spark, data_dir, "reviews", *REVIEW_COLUMNS)
 
 
+def _log_left_out(reviews: DataFrame) -> None:
+    """Log how many reviews have a rating that is not a finite number; a scan of one column."""
+    if n := reviews.where(~finite_rating()).count():
+        log.warning("%d reviews without a finite rating are left out", n)
+
+
 def clean_review_data_job(spark: SparkSession, data_dir: str,
                           out_dir: str | None = None) -> DataFrame:
     """Reviews to the seven scaled features, written as JSON lines and read back."""
+    return clean_review_local_time_job(spark, data_dir, out_dir, "UTC")
+
+
+def clean_review_local_time_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                tz: str = "America/New_York") -> DataFrame:
+    """The seven scaled features with weekday and morning flags as clocks in ``tz`` showed them.
+
+    Written as JSON lines and read back. Daylight saving time counts; the time
+    zone of the session does not matter.
+    """
     out_dir = out_dir or new_run_dir(spark, "clean-reviews")
-    write_feature_json(prepare_reviews(_reviews(spark, data_dir)), out_dir)
+    reviews = _reviews(spark, data_dir)
+    _log_left_out(reviews)
+    write_feature_json(prepare_reviews(reviews, tz=tz), out_dir)
     return read_feature_json(spark, out_dir)
 
 
@@ -45,6 +67,7 @@ def clean_review_json_job(spark: SparkSession, data_dir: str,
     malformed(parsed, keep=("line_id", "file_name", "line")).write.mode("errorifexists") \
         .parquet(f"{out_dir}/quarantine")
     reviews = well_formed(parsed, keep=())
+    _log_left_out(reviews)
     write_feature_json(prepare_reviews(reviews), f"{out_dir}/features")
     return read_feature_json(spark, f"{out_dir}/features")
 
@@ -135,6 +158,17 @@ def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("AM").alias("am_share")).withColumnRenamed("score", "rating")
 
 
+def review_features_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product the number of usable reviews and the mean of each scaled feature.
+
+    The scaling bounds are those of all products together. Every task sends one
+    row for each product it saw, so a product that holds much of the table is
+    no larger in the shuffle than any other.
+    """
+    return prepare_reviews(_reviews(spark, data_dir), keep=("asin",)).groupBy("asin").agg(
+        F.count(F.lit(1)).alias("reviews"), *[F.avg(c).alias(f"avg_{c}") for c in SCALED_FEATURES])
+
+
 def scaled_review_vectors(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     """Usable reviews as scaled 7-wide vectors (``features``) in clustering order."""
     scaled = prepare_reviews(_reviews(spark, data_dir), keep=keep)
@@ -162,7 +196,7 @@ _RATIO = ("CASE WHEN helpful IS NULL OR len(helpful) < 2 OR helpful[1] IS NULL "
           "OR helpful[2] IS NULL THEN NULL WHEN helpful[2] = 0 THEN 0.0::DOUBLE "
           "ELSE helpful[1]::DOUBLE / helpful[2]::DOUBLE END")
 _ALL_PRESENT = " AND ".join(f"{c} IS NOT NULL" for c in REVIEW_COLUMNS)
-_USABLE = f"{_ALL_PRESENT} AND len(helpful) >= 2 AND helpful[1] IS NOT NULL AND helpful[2] IS NOT NULL"
+_USABLE = f"{_ALL_PRESENT} AND isfinite(overall) AND len(helpful) >= 2 AND helpful[1] IS NOT NULL AND helpful[2] IS NOT NULL"
 
 COMPLETE_REVIEWS_SQL = f"SELECT {', '.join(REVIEW_COLUMNS)} FROM reviews WHERE {_ALL_PRESENT}"
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from clusterprep.operators.chunking import chunk_files, chunk_text, write_chunks
 from clusterprep.operators.sketches import approx_distinct, frequent_words
-from clusterprep.operators.words import token_column, tokenize, top_words, word_count
+from clusterprep.operators.words import (
+    DIALECTS, differing_counts, token_column, tokenize, top_words, word_count, word_weights)
 from clusterprep.plans.tables import table
 from clusterprep.sources.text import read_lines, read_word_counts, write_word_counts
 from clusterprep.storage import checkpointed, new_run_dir
@@ -43,6 +44,24 @@ def split_text_files_job(spark: SparkSession, text_root: str, out_dir: str | Non
     return chunked
 
 
+def word_count_compare_job(spark: SparkSession, corpus_root: str, out_dir: str | None = None) -> DataFrame:
+    """Words that the two word counts of the files under ``corpus_root`` do not agree on.
+
+    Runs both counts, writes them below ``out_dir`` and compares the written
+    files: ``word, tokenize_count, split_count``.
+    """
+    out_dir = out_dir or new_run_dir(spark, "word-count-compare")
+    found = [word_count_files_job(spark, corpus_root, f"{out_dir}/{dialect}", dialect) for dialect in DIALECTS]
+    return differing_counts(*found, names=("tokenize_count", "split_count"))
+
+
+def chunk_word_count_job(spark: SparkSession, text_root: str, out_dir: str | None = None) -> DataFrame:
+    """Cut each file under ``text_root`` into chunks, write them, and count the words of the written files."""
+    out_dir = out_dir or new_run_dir(spark, "chunk-word-count")
+    split_text_files_job(spark, text_root, f"{out_dir}/chunks")
+    return word_count_files_job(spark, f"{out_dir}/chunks", f"{out_dir}/counts", "split")
+
+
 # --- queries over the corpus table -----------------------------------------
 
 def corpus_word_count(spark: SparkSession, data_dir: str, dialect: str = "tokens") -> DataFrame:
@@ -64,6 +83,11 @@ def tokenize_corpus_split(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("position", F.col("position").cast("int"))
 
 
+def corpus_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of each corpus file, weighted by how few files have them."""
+    return word_weights(table(spark, data_dir, "corpus_lines", "file_name", "value"))
+
+
 def corpus_top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent corpus words: ``rank, word, count``."""
     return top_words(corpus_word_count(spark, data_dir), n)

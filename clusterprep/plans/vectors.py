@@ -13,6 +13,7 @@ from clusterprep.operators.kmeans import invalid_points as invalid_point_rows
 from clusterprep.operators.kmeans import load_centres, valid_points
 from clusterprep.operators.vectors import feature_line_vectors
 from clusterprep.plans.tables import table
+from clusterprep.sources.text import read_lines_with_offsets
 from clusterprep.sources.vectors import read_vectors, write_vectors
 from clusterprep.storage import checkpointed, new_run_dir
 
@@ -27,15 +28,30 @@ def feature_json_to_vectors_job(spark: SparkSession, data_dir: str,
     file_name, byte_offset, reason`` of skipped and rejected lines) from one
     checkpointed parse, and returns the stored vectors read back.
     """
-    out_dir = out_dir or new_run_dir(spark, "feature-vectors")
     lines = table(spark, data_dir, "feature_lines", "line_id", "file_name", "byte_offset", "line")
-    parsed = checkpointed(feature_line_vectors(lines, keep=("line_id", "file_name", "byte_offset")))
+    return _stored_line_vectors(lines, out_dir or new_run_dir(spark, "feature-vectors"), ("line_id", "file_name", "byte_offset"))
+
+
+def feature_files_to_vectors_job(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Feature JSON-lines files under ``root`` to stored 7-wide vectors.
+
+    They are keyed by ``file_name``, the path below ``root``, and ``byte_offset``,
+    where the line begins in the file. Writes and returns the same as
+    :func:`feature_json_to_vectors_job`.
+    """
+    lines = read_lines_with_offsets(spark, root).withColumnRenamed("value", "line")
+    return _stored_line_vectors(lines, out_dir or new_run_dir(spark, "feature-file-vectors"), ("file_name", "byte_offset"))
+
+
+def _stored_line_vectors(lines: DataFrame, out_dir: str, keep: tuple[str, ...]) -> DataFrame:
+    """Write the vectors of ``lines`` and, apart from them, ``keep`` and ``reason`` of the lines without one."""
+    parsed = checkpointed(feature_line_vectors(lines, keep=keep))
     parsed.where(F.col("reason").isNotNull()).drop("features") \
         .write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     write_vectors(parsed.where(F.col("reason").isNull()).select("file_name", "byte_offset",
                                                                 "features"),
                   f"{out_dir}/vectors")
-    return read_vectors(spark, f"{out_dir}/vectors")
+    return read_vectors(lines.sparkSession, f"{out_dir}/vectors")
 
 
 def feature_line_map(spark: SparkSession, data_dir: str) -> DataFrame:

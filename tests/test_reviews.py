@@ -1,9 +1,15 @@
+from collections import defaultdict
+from datetime import datetime, timezone
+from zoneinfo import ZoneInfo
+
 import pytest
 
-from clusterprep.functions.reviews import REVIEW_SCHEMA
+from clusterprep.functions.reviews import REVIEW_SCHEMA, is_am, is_pm, is_weekday, is_weekend
 from clusterprep.operators.reviews import (
     SCALED_FEATURES, drop_incomplete, feature_bounds, feature_vectors, null_profile,
     prepare_reviews, review_features)
+from clusterprep.plans import reviews as plans
+from tests.conftest import rows_of
 
 # Made-up reviews covering the feature rules: bounds, a zero divisor, the last
 # morning second, an emoji, a ratio above 1, a weekend, and an incomplete row.
@@ -117,3 +123,46 @@ def test_malformed_lines_keep_their_text(spark, sf0001, tmp_path):
     lines = {r.line_id: r.line for r in spark.read.parquet(f"{sf0001}/review_lines.parquet").collect()}
     kept = spark.read.parquet(out).collect()
     assert reasons and {r.line_id: (r.line, r.reason) for r in kept} == {i: (lines[i], r) for i, r in reasons.items()}
+
+
+@pytest.mark.parametrize("tz", ["America/New_York", "Asia/Kathmandu", "Australia/Lord_Howe", "UTC"])
+def test_flags_follow_the_clocks_of_the_zone(spark, tz):
+    # Both sides of clock changes, the last morning seconds and midnight of many days, and times before 1970.
+    changes = [datetime(2013, 3, 10, 7, tzinfo=timezone.utc), datetime(2013, 11, 3, 6, tzinfo=timezone.utc)]
+    times = [int(t.timestamp()) + s for t in changes for s in (-3601, -1, 0, 1, 3599, 3600)]
+    times += [day * 86400 * 13 + hour * 3600 + s for day in range(-100, 1300, 7) for hour in (4, 5, 15, 16, 17) for s in (-1, 0, 3599)]
+    df = spark.createDataFrame([(t,) for t in times], "t long")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = df.select("t", is_weekday("t", tz), is_weekend("t", tz), is_am("t", tz), is_pm("t", tz)).collect()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    for t, *flags in got:
+        local = datetime.fromtimestamp(t, ZoneInfo(tz))
+        week, morning = local.weekday() < 5, (local.hour, local.minute, local.second) < (11, 59, 59)
+        assert flags == [week, not week, morning, not morning], (t, local)
+
+
+def test_times_without_zone_rules_do_not_fail(spark):
+    df = spark.createDataFrame([(10 ** 17,), (-10 ** 17,), (None,)], "t long")
+    assert [r[0] is None for r in df.select(is_am("t", "America/New_York")).collect()] == [False, False, True]
+
+
+def test_local_time_job_differs_in_flags_only(spark, sf0001):
+    utc = rows_of(plans.clean_review_data_job(spark, sf0001))
+    assert rows_of(plans.clean_review_local_time_job(spark, sf0001, tz="UTC")) == utc
+    local = rows_of(plans.clean_review_local_time_job(spark, sf0001))
+    scaled = [sorted(r[:2] + r[6:] for r in rows.elements()) for rows in (local, utc)]
+    assert local != utc and scaled[0] == scaled[1]
+
+
+def test_product_means(spark, sf0001):
+    from clusterprep.operators.reviews import prepare_reviews as prepared
+    rows = defaultdict(list)
+    for r in prepared(spark.read.parquet(f"{sf0001}/reviews.parquet"), keep=("asin",)).collect():
+        rows[r["asin"]].append(r[1:])
+    got = plans.review_features_by_product(spark, sf0001).collect()
+    assert len(got) == len(rows) > 50
+    for r in got:
+        assert r["reviews"] == len(rows[r["asin"]])
+        assert r[2:] == pytest.approx([sum(c) / len(c) for c in zip(*rows[r["asin"]])])

@@ -1,10 +1,16 @@
+import math
 import os
+import re
+from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from clusterprep.functions.text import chunks, split_words, tokens, utf16_length
 from clusterprep.operators.chunking import chunk_files, chunk_text
-from clusterprep.operators.words import top_words, word_count
+from clusterprep.operators import words
+from clusterprep.operators.words import differing_counts, top_words, word_count, word_weights
+from clusterprep.plans.text import chunk_word_count_job, word_count_compare_job
 from clusterprep.sources.text import read_text_lines, read_word_counts, write_word_counts
 
 LINES = ["a b a", "A a,", " a", "b  ", "", "  ", "a\tb", "a\x0bb", "a\xa0b", "x\r\fy\n z"]
@@ -165,3 +171,43 @@ def test_numbered_lines_survive_another_split(spark, tmp_path):
     finally:
         for k, v in kept.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("common", [2, 40, 10_000])
+def test_word_weights(spark, monkeypatch, common):
+    monkeypatch.setattr(words, "COMMON_WORDS", common)  # words joined by a shuffle, some of them, none
+    lines = [(f"f{i % 7}", " ".join(["the"] + [f"w{i % m}" for m in (2, 3, 5, 11)])) for i in range(60)] + [("empty", " "), ("f1", "")]
+    counts = defaultdict(Counter)
+    for name, text in lines:
+        counts[name].update(text.split())
+    got = word_weights(spark.createDataFrame(lines, "file_name string, value string")).collect()
+    assert len(got) == sum(map(len, counts.values()))
+    for r in got:
+        files = sum(r["word"] in c for c in counts.values())
+        assert (r["count"], r["files"]) == (counts[r["file_name"]][r["word"]], files)
+        assert math.isclose(r["weight"], r["count"] * math.log(8 / files))
+
+
+def test_differing_counts(spark):
+    a, b = (spark.createDataFrame(rows, "word string, count long") for rows in
+            ([("same", 2), ("more", 3), ("left", 1)], [("same", 2), ("more", 4), ("right", 5), ("", 7)]))
+    assert {tuple(r) for r in differing_counts(a, b, ("a", "b")).collect()} == {("more", 3, 4), ("left", 1, 0), ("right", 0, 5), ("", 0, 7)}
+
+
+def test_compare_the_two_word_counts_of_a_corpus(spark, tmp_path):
+    (tmp_path / "in/sub").mkdir(parents=True)
+    (tmp_path / "in/sub/a.txt").write_text("one two\vthree\n\n one\n", newline="")
+    out = str(tmp_path / "out")
+    rows = {tuple(r) for r in word_count_compare_job(spark, str(tmp_path / "in"), out).collect()}
+    assert rows == {("", 0, 2), ("two\vthree", 1, 0), ("two", 0, 1), ("three", 0, 1)}
+    assert sorted(os.listdir(out)) == ["split", "tokens"]
+
+
+def test_words_of_written_chunks(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    body = " ".join(f"w{i % 50}" for i in range(500)) + "\n\nlast  one "
+    (tmp_path / "in/a.txt").write_text(body, newline="")
+    (tmp_path / "in/empty.txt").write_text("")
+    got = {r["word"]: r["count"] for r in chunk_word_count_job(spark, str(tmp_path / "in")).collect()}
+    assert {w: n for w, n in got.items() if w} == Counter(re.split(r"\s+", body.strip()))
+    assert got[""] >= 1  # the empty line

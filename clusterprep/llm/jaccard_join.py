@@ -4,12 +4,14 @@ Shingles are hashed into groups, and a document's numbers of shingles per
 group make it a point. Two documents share at most the sum, over the groups,
 of the smaller number; an R-tree over the points applies the same bound to
 whole boxes of documents. Pairs that the bound cannot rule out are verified
-with their full shingle sets.
+with their full shingle sets, in the same task, which returns only the links
+that join something.
 
 Points of unrelated texts lie close together, so one tree over a whole corpus
 would compare nearly everything. Documents are therefore first dealt into
 blocks by min-hash keys, and there is a tree in each block. Two documents at
-the threshold share no block with a probability of 3e-12.
+the threshold share no block with a probability of 2e-8, more similar ones
+with a far smaller one.
 """
 
 from __future__ import annotations
@@ -28,21 +30,25 @@ from clusterprep.llm.stored import stored
 
 SHINGLE = 5          # words
 PERCENT = 75         # least similarity of a link
-KEYS = 32            # blocks of a document; each key joins two min-hashes
+HASHES = 64          # min-hashes of a document
+KEYS = 48            # blocks of a document; each key joins three min-hashes
 GROUPS = 64          # coordinates of a point
 LEAF = 32            # points in a leaf of the tree
-TILE = 2048          # documents of a block that meet in one task
+TILE = 1024          # documents of a block that meet as many others in one task
+TILE_WORDS = 2 ** 20 # about, in the documents of a tile
 
-_SEEDS = mixed(np.arange(1, 2 * KEYS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+_JOINED = (np.arange(KEYS)[:, None] + [0, 5, 18]) % HASHES  # no two keys have more than one min-hash in common
 
 
 def block_keys(found: np.ndarray) -> np.ndarray:
     """The block keys of a shingle set."""
-    least = np.full(2 * KEYS, np.iinfo(np.uint64).max, np.uint64)
+    least = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for i in range(0, len(found), 4096):
         part = found[i:i + 4096] * _SEEDS[:, None]
         least = np.minimum(least, (part ^ (part >> np.uint64(32))).min(axis=1))
-    return mixed(least[::2] * _SEEDS[::2] + mixed(least[1::2]) + np.arange(KEYS, dtype=np.uint64))
+    a, b, c = mixed(least)[_JOINED.T]
+    return mixed(mixed(a * _SEEDS[0] + b) * _SEEDS[1] + c + np.arange(KEYS, dtype=np.uint64))
 
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -58,13 +64,6 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "point": [np.bincount(s % np.uint64(GROUPS), minlength=GROUPS).astype(np.int32).tobytes() for s in sets]})
 
 
-def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for first, part in slices(batch["text"]):
-            yield pd.DataFrame({"node": batch["node"].iloc[first:first + len(part)].to_numpy(),
-                                "shingles": [s.view(np.int64) for s in shingle_sets(part, SHINGLE)]})
-
-
 def possible_links(sizes: np.ndarray, points: np.ndarray, percent: int = PERCENT) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of positions that the bound cannot rule out, by a two-level R-tree.
 
@@ -87,31 +86,46 @@ def possible_links(sizes: np.ndarray, points: np.ndarray, percent: int = PERCENT
             yield a[a < b], b[a < b]
 
 
-def _tree_join(rows: pd.DataFrame) -> pd.DataFrame:
-    """Possible links between the components in one block.
+def similar_to(own: np.ndarray, others: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    """Which of the sorted sets ``others`` are similar enough to the sorted set ``own``; none is empty."""
+    sizes = np.array([len(s) for s in others])
+    flat = np.concatenate(others)
+    shared = own[np.minimum(np.searchsorted(own, flat), len(own) - 1)] == flat
+    common = np.add.reduceat(shared, np.cumsum(sizes) - sizes, dtype=np.int64)
+    return 100 * common >= percent * (len(own) + sizes - common)
+
+
+def _all_sets(texts: pd.Series) -> list[np.ndarray]:
+    return [found for _, part in slices(texts) for found in shingle_sets(part, SHINGLE)]
+
+
+def _hub_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links of the members of a group with the hub they were dealt to."""
+    sets, node, hub = _all_sets(rows["text"]), rows["node"].to_numpy(), rows["hub"].iat[0]
+    found = similar_to(sets[int(np.flatnonzero(node == hub)[0])], sets) & (node != hub)
+    return pd.DataFrame({"a": node[found], "b": hub})
+
+
+def _tree_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the components in one block, no more than it takes to join them.
 
-    A pair that shares several blocks is reported by the one with the smallest key.
+    A pair that shares several blocks is looked at in the one with the smallest key only.
     """
     rows = rows.sort_values(["n", "node"], ignore_index=True)
     sizes, points = rows["n"].to_numpy(), np.stack([np.frombuffer(p, np.int32) for p in rows["point"]])
-    node, group, keys, block = rows["node"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["keys"]), rows["key"][0]
-    pairs = []
-    for a, b in possible_links(sizes, points):
-        apart = group[a] != group[b]
-        a, b = a[apart], b[apart]
-        if len(a):
-            least = np.where(keys[a] == keys[b], keys[a], np.iinfo(np.int64).max).min(axis=1)
-            pairs.append(np.stack([node[a], node[b]])[:, least == block])
-    a, b = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
-    return pd.DataFrame({"a": a, "b": b})
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``pairs`` (a, b) of shingle sets that are similar enough."""
-    left = sets.select(F.col("node").alias("a"), F.col("shingles").alias("one"))
-    right = sets.select(F.col("node").alias("b"), F.col("shingles").alias("two"))
-    common, total = F.size(F.array_intersect("one", "two")), F.size("one") + F.size("two")
-    return pairs.join(left, "a").join(right, "b").where(100 * common >= PERCENT * (total - common)).select("a", "b")
+    node, group, keys, block = rows["node"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["keys"]), rows["key"].iat[0]
+    sets, links = _all_sets(rows["text"]), []
+    for first, second in possible_links(sizes, points):
+        for a in np.unique(first):
+            b = second[first == a]
+            b = b[group[b] != group[a]]
+            b = b[np.where(keys[a] == keys[b], keys[a], np.iinfo(np.int64).max).min(axis=1) == block]
+            if len(b):
+                for joined in b[similar_to(sets[a], [sets[i] for i in b])]:
+                    if group[joined] != group[a]:
+                        links.append((node[a], node[joined]))
+                        group[group == group[joined]] = group[a]
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -149,14 +163,14 @@ def _with_first(docs: DataFrame) -> DataFrame:
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("least"), F.min(F.struct("text_key", "n", "keys", "point")).alias("d"))
         .select("node", "least", "d.*"), "shingle-nodes")
 
-    keyed = nodes.select("node", F.explode("keys").alias("key"))
-    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("members"), F.bit_xor(F.xxhash64("node")).alias("who"))
-                    .where("members > 1"), "shared-keys")
-    near = stored(keyed.join(shared, "key"), "block-members")
+    keyed = nodes.select("node", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key"))
+    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("members"), F.sum("n").alias("words"),
+                                             F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1"), "shared-keys")
+    near = stored(keyed.drop("n").join(shared, "key"), "block-members")
     wanted = near.select("node").distinct().join(nodes.select("node", "text_key"), "node")
     flagged = with_filter_flag(texts.select("text_key", "text"), "text_key", member_filter(wanted, "text_key"))
-    sets = stored(flagged.where("may_match").dropDuplicates(["text_key"]).join(wanted, "text_key")
-                  .select("node", "text").mapInPandas(_sets, "node long, shingles array<long>"), "shingle-sets")
+    node_texts = stored(flagged.where("may_match").dropDuplicates(["text_key"]).join(wanted, "text_key")
+                        .select("node", "text"), "node-texts")
 
     # First each node is compared with one other only: of its blocks' members the
     # one that shares most blocks with others. In a group of near copies that is
@@ -164,10 +178,14 @@ def _with_first(docs: DataFrame) -> DataFrame:
     met = near.groupBy("node").agg(F.sum("members").alias("met"))
     hubs = stored(near.join(met, "node").groupBy("key").agg(F.max(F.struct("met", "node")).alias("hub"))
                   .select("key", F.col("hub.met").alias("met"), F.col("hub.node").alias("hub")), "block-hubs")
-    star = near.join(hubs, "key").where("node != hub").groupBy("node", "hub").agg(
-        F.count("*").alias("count"), F.max("met").alias("met")).groupBy(F.col("node").alias("a")).agg(
-        F.max_by("hub", F.struct("count", "met", "hub")).alias("b"))
-    links = stored(_verified(star, sets), "hub-links")
+    star = stored(near.join(hubs, "key").where("node != hub").groupBy("node", "hub").agg(
+        F.count("*").alias("count"), F.max("met").alias("met")).groupBy("node").agg(
+        F.max_by("hub", F.struct("count", "met", "hub")).alias("hub")), "nodes-of-hubs")
+    # A hub's nodes are dealt into parts, and the hub goes to each of them.
+    parts = star.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
+    dealt = star.join(parts, "hub").select("hub", "node", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"))
+    with_hub = dealt.unionByName(parts.select("hub", F.col("hub").alias("node"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
+    links = stored(with_hub.join(node_texts, "node").groupBy("hub", "part").applyInPandas(_hub_links, "a long, b long"), "hub-links")
     joined = components(links)
 
     # Then the rest: in each block, members of different components. Blocks with
@@ -177,15 +195,13 @@ def _with_first(docs: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         .groupBy("members", "who").agg(F.min("key").alias("key")).select("key"))
     # A large block is dealt into tiles; every two tiles of it meet in a task.
-    tiles = F.ceil(F.col("members") / TILE).cast("int")
+    tiles = F.ceil(F.greatest(F.col("members") / TILE, F.col("words") / TILE_WORDS)).cast("int")
     own = F.pmod(F.xxhash64("node", F.lit(2)), tiles).cast("int")
-    dealt = (member.join(mixed_blocks, "key").join(nodes.select("node", "n", "point", "keys"), "node")
-             .select("key", "node", "component", "n", "point", "keys", own.alias("own"),
+    dealt = (member.join(mixed_blocks, "key").join(nodes.select("node", "n", "point", "keys"), "node").join(node_texts, "node")
+             .select("key", "node", "component", "n", "point", "keys", "text", own.alias("own"),
                      F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
-    pairs = dealt.groupBy("key", "low", "high").applyInPandas(
-        _tree_join, "a long, b long").distinct()
-    more = _verified(stored(pairs, "possible-links"), sets)
+    more = stored(dealt.groupBy("key", "low", "high").applyInPandas(_tree_links, "a long, b long"), "tree-links")
 
     groups = components(links.unionByName(more))
     named = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

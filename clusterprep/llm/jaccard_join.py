@@ -114,17 +114,24 @@ def _tree_links(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values(["n", "node"], ignore_index=True)
     sizes, points = rows["n"].to_numpy(), np.stack([np.frombuffer(p, np.int32) for p in rows["point"]])
     node, group, keys, block = rows["node"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["keys"]), rows["key"].iat[0]
-    sets, links = _all_sets(rows["text"]), []
-    for first, second in possible_links(sizes, points):
-        for a in np.unique(first):
-            b = second[first == a]
-            b = b[group[b] != group[a]]
-            b = b[np.where(keys[a] == keys[b], keys[a], np.iinfo(np.int64).max).min(axis=1) == block]
-            if len(b):
-                for joined in b[similar_to(sets[a], [sets[i] for i in b])]:
-                    if group[joined] != group[a]:
-                        links.append((node[a], node[joined]))
-                        group[group == group[joined]] = group[a]
+    pairs = []
+    for a, b in possible_links(sizes, points):
+        apart = group[a] != group[b]
+        a, b = a[apart], b[apart]
+        if len(a):
+            least = np.where(keys[a] == keys[b], keys[a], np.iinfo(np.int64).max).min(axis=1)
+            pairs.append(np.stack([a, b])[:, least == block])
+    first, second = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
+    used, links = np.union1d(first, second), []
+    sets = dict(zip(used.tolist(), _all_sets(rows["text"].iloc[used])))
+    order = np.argsort(first, kind="stable")
+    for others in np.split(order, np.flatnonzero(np.diff(first[order])) + 1) if len(order) else []:
+        a, b = first[others[0]], second[others]
+        b = b[group[b] != group[a]]
+        for joined in b[similar_to(sets[a], [sets[i] for i in b])] if len(b) else []:
+            if group[joined] != group[a]:
+                links.append((node[a], node[joined]))
+                group[group == group[joined]] = group[a]
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 

@@ -1,9 +1,10 @@
 """Passages that repeat across the corpus, found by content-defined chunking.
 
-A gear rolling hash of the last 16 bytes decides after which white space a
-chunk ends. So the cuts depend on the text around them only, and text put in
-before a passage does not move the cuts within it. Chunks are compared by
-digest; neighbouring chunks that occurred earlier form a repeated passage.
+A gear rolling hash covers the last 16 bytes at the end of each word. A chunk
+ends where it is smaller than at the words around. So the cuts depend on the
+text near them only, text put in before a passage does not move the cuts
+within it, and chunks are neither very short nor very long. They are compared
+by digest; neighbouring chunks that occurred earlier form a repeated passage.
 """
 
 from __future__ import annotations
@@ -19,20 +20,35 @@ from pyspark.sql.window import Window
 from clusterprep.llm.ngrams import mixed, slices
 from clusterprep.llm.stored import stored
 
-CHUNK_WORDS = 4   # mean length of a chunk
+REACH = 3         # words on either side that a cut is compared with; a chunk has 2 * REACH + 1 words on average
 MIN_BYTES = 130   # a shorter repeat is not reported: about 20 words
 
 # The gear table: one 16-bit number for each byte.
 GEAR = (mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(np.uint16)
 
 
-def cut_points(data: np.ndarray, chunk_words: int = CHUNK_WORDS) -> np.ndarray:
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Places of the first white space after each word, and of the last byte of characters that are written without spaces."""
+    space = (data == 32) | ((data >= 9) & (data <= 13))
+    ends = space.copy()
+    ends[1:] &= ~space[:-1]
+    # In UTF-8, Chinese and Japanese characters begin with E3 to E9, Thai and Lao ones with E0 B8 to E0 BB.
+    ends[2:] |= (data[:-2] >= 0xE3) & (data[:-2] <= 0xE9)
+    ends[2:] |= (data[:-2] == 0xE0) & (data[1:-1] >= 0xB8) & (data[1:-1] <= 0xBB)
+    return np.flatnonzero(ends)
+
+
+def cut_points(data: np.ndarray, reach: int = REACH) -> np.ndarray:
     """Ends (exclusive) of the chunks of a text's bytes. Joined, the chunks give the text."""
     h = GEAR[data]
     for step in (1, 2, 4, 8):  # each doubles the number of bytes that the hash covers
         h[step:] += h[:-step] << np.uint16(step)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    ends = np.flatnonzero(space & (h < 65_536 // chunk_words)) + 1
+    ends = _word_ends(data)
+    value = np.pad(h[ends].astype(np.int64), reach, constant_values=2 ** 16)
+    here, least = value[reach:reach + len(ends)], np.ones(len(ends), bool)
+    for step in range(1, reach + 1):  # of equal ones the first
+        least &= (here < value[reach - step:][:len(ends)]) & (here <= value[reach + step:][:len(ends)])
+    ends = ends[least] + 1
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 
 
@@ -64,8 +80,8 @@ def repeated_passages(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     Reads ``doc_id`` and ``text``. Earlier means a smaller ``doc_id`` (null
     first), or an earlier place in the same text. A passage is a run of whole
     chunks of ``min_bytes`` or more. Null and empty texts have none. Rows that
-    repeat both ``doc_id`` and text count once. Text without white space is one
-    chunk.
+    repeat both ``doc_id`` and text count once. A passage may begin and end up
+    to a chunk later and earlier than what the texts have in common.
 
     Returns ``doc_id``, ``first_doc_id`` (where most
     of the passage's chunks occurred first), ``start`` and ``end`` in bytes of the UTF-8 text.

@@ -169,6 +169,32 @@ def test_repeated_passages_resist_shifts(spark, docs, empty):
     assert {r.doc_id for r in repeated_passages(docs).collect()} == {2} and repeated_passages(empty).count() == 0
 
 
+def test_every_passage_of_over_50_words_is_found(spark):
+    """Each shared passage stands at another place in two texts; the others share short runs only."""
+    rng = random.Random(8)
+    vocabulary = words(61, 3000).split()
+    own = lambda n: " ".join(rng.choices(vocabulary, k=n))
+    rows, want = [], set()
+    for i in range(0, 600, 2):
+        passage = own(51)
+        rows += [(i, f"{own(rng.randrange(90))} {passage} {own(40)}"), (i + 1, f"{own(rng.randrange(90))}\n{passage} {own(20)}")]
+        want.add((i + 1, i))
+    short = own(9)
+    rows += [(1000 + i, f"{own(30)} {short} {own(30)}") for i in range(50)]
+    got = {(r.doc_id, r.first_doc_id) for r in repeated_passages(
+        spark.createDataFrame([(i, t, "", 0, "", 0) for i, t in rows], SCHEMA)).collect()}
+    assert got <= want and len(got) >= 0.99 * len(want)
+
+
+def test_repeated_passages_without_spaces(spark):
+    rng = random.Random(9)
+    own = lambda n: "".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(n))
+    shared = own(400)
+    table = spark.createDataFrame([(i, own(10 + 7 * i) + shared + own(50), "", 0, "", 0) for i in range(3)], SCHEMA)
+    got = repeated_passages(table).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in got} == {(1, 0), (2, 0)} and all(r.end - r.start > 1100 for r in got)
+
+
 def test_similar_documents_match_brute_force(spark, docs, empty):
     rng, texts = random.Random(3), []
     for i in range(120):

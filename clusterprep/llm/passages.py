@@ -1,7 +1,7 @@
 """Passages that repeat across the corpus, found by content-defined chunking.
 
 A gear rolling hash covers the last 16 bytes at the end of each word. A chunk
-ends where it is smaller than at the words around. So the cuts depend on the
+ends where no word around has a smaller one. So the cuts depend on the
 text near them only, text put in before a passage does not move the cuts
 within it, and chunks are neither very short nor very long. They are compared
 by digest; neighbouring chunks that occurred earlier form a repeated passage.
@@ -46,8 +46,8 @@ def cut_points(data: np.ndarray, reach: int = REACH) -> np.ndarray:
     ends = _word_ends(data)
     value = np.pad(h[ends].astype(np.int64), reach, constant_values=2 ** 16)
     here, least = value[reach:reach + len(ends)], np.ones(len(ends), bool)
-    for step in range(1, reach + 1):  # of equal ones the first
-        least &= (here < value[reach - step:][:len(ends)]) & (here <= value[reach + step:][:len(ends)])
+    for step in range(1, reach + 1):  # equal ones all count, so a word that is said over and over is cut each time
+        least &= (here <= value[reach - step:][:len(ends)]) & (here <= value[reach + step:][:len(ends)])
     ends = ends[least] + 1
     return ends if len(ends) and ends[-1] == len(data) else np.append(ends, len(data))
 

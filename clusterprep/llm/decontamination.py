@@ -5,8 +5,10 @@ an item are compared by 64-bit SimHash fingerprints: cut into 21 blocks, two
 fingerprints that differ in at most 20 bits agree in a block. Pairs that meet
 in a block within that radius are verified by their weighted shingles.
 
-Only windows that share a shingle with some item can be similar to one, so
-only those are fingerprinted; a shared shingle also tells where they start.
+A window that is similar to an item has one of the item's rarest shingles, a
+quarter of them and one more. So only windows with such a shingle are
+fingerprinted, and compared with the items they have it from; it also tells
+where they start. Text that many items have in common leads to none of them.
 """
 
 from __future__ import annotations
@@ -110,32 +112,35 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
         .select("item", "item_id", "r.*").where("n_words > 0"), "benchmark-shingles")
     items = known.where(F.col("n_words") >= SHINGLE)
     placed = items.select("item", "n_words", F.posexplode("shingles").alias("offset", "h"))
-    starts = stored(placed.select("h", "n_words", "offset").distinct(), "benchmark-places")
+    weights = placed.select("h", "item").distinct().groupBy("h").agg((1 / F.count("*")).alias("weight"))
+    weighted = stored(placed.select("h", "item").distinct().join(weights, "h").groupBy("item").agg(
+        F.sort_array(F.collect_list(F.struct("weight", "h")), False).alias("weighted"), F.sum("weight").alias("total"))
+        .join(items.select("item", "item_id"), "item"), "weighted-shingles")
+    rare = weighted.select("item", F.explode(F.slice("weighted", F.lit(1), F.floor(F.size("weighted") / 4).cast("int") + 1)).alias("w"))
+    starts = stored(placed.join(rare.select("item", "w.h"), ["item", "h"]).select("h", "n_words", "offset", "item"), "benchmark-places")
     if starts.count() <= BROADCAST_ROWS:
         starts = F.broadcast(starts)
     texts = docs.select("doc_id", "text").withColumn("text_key", F.xxhash64("text"))
     found = (_with_shingles(texts).select("doc_id", "text_key", F.posexplode_outer("shingles").alias("pos", "h"))  # outer: else a filter computes them twice
              .join(starts, "h")
-             .select("doc_id", "text_key", F.greatest(F.col("pos") - F.col("offset"), F.lit(0)).alias("start"), "n_words"))
+             .select("doc_id", "text_key", F.greatest(F.col("pos") - F.col("offset"), F.lit(0)).alias("start"), "n_words", "item"))
     # One row per document, so that its text is needed once.
     wanted = stored(found.distinct().groupBy("text_key").agg(
-        F.collect_set(F.struct("start", "n_words")).alias("windows")), "leak-windows")
+        F.collect_set(F.struct("start", "n_words")).alias("windows"), F.collect_set(F.struct("start", "n_words", "item")).alias("asked")), "leak-windows")
     near = with_filter_flag(texts, "text_key", member_filter(wanted, "text_key")).where("may_match").drop("may_match")
-    cut = (_with_shingles(near.join(wanted, "text_key")).select("doc_id", "text_key", "shingles", F.explode("windows").alias("w"))
+    cut = (_with_shingles(near.join(wanted.drop("asked"), "text_key")).select("doc_id", "text_key", "shingles", F.explode("windows").alias("w"))
            .select("doc_id", "text_key", "w.*", F.slice("shingles", F.col("w.start") + 1, F.col("w.n_words") - SHINGLE + 1).alias("shingles")))
     windows = stored(cut.dropDuplicates(["doc_id", "text_key", "start", "n_words"]), "leak-shingles")
 
     key = ["doc_id", "text_key", "start", "n_words"]
-    left = with_fingerprint(windows, key, "shingles").withColumn("block", F.explode(_blocks()))
-    right = with_fingerprint(items, ["item", "n_words"], "shingles").withColumn("block", F.explode(_blocks()))
-    pairs = (left.join(right.withColumnRenamed("fingerprint", "other"), ["n_words", "block"])
+    asked = wanted.select("text_key", F.explode("asked").alias("a")).select("text_key", "a.*")
+    left = (with_fingerprint(windows, key, "shingles").join(asked, ["text_key", "start", "n_words"])
+            .withColumn("block", F.explode(_blocks())))
+    right = with_fingerprint(items, ["item"], "shingles").withColumn("block", F.explode(_blocks()))
+    pairs = (left.join(right.withColumnRenamed("fingerprint", "other"), ["item", "block"])
              .where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= RADIUS)
              .select(*key, "item").distinct())
 
-    weights = placed.select("h", "item").distinct().groupBy("h").agg((1 / F.count("*")).alias("weight"))
-    weighted = (placed.select("h", "item").distinct().join(weights, "h").groupBy("item").agg(
-        F.collect_list(F.struct("h", "weight")).alias("weighted"), F.sum("weight").alias("total"))
-        .join(items.select("item", "item_id"), "item"))
     own = F.array_distinct("shingles")
     common = F.filter("weighted", lambda x: F.array_contains("shingles", x["h"]))
     shared = F.aggregate(common, F.lit(0.0), lambda s, x: s + x["weight"])

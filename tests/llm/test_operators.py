@@ -150,6 +150,37 @@ def test_near_copies_of_benchmark_items_that_share_text(spark):
     assert got == {(0, 0), (0, 1), (0, 2), (1, 10)}
 
 
+def test_benchmark_leaks_compared_with_every_window(spark):
+    """Items changed at random, until some fall below the threshold; a template stands in most items and in many documents."""
+    rng, template = random.Random(12), words(110, 12)
+    items = {i: words(200 + i, rng.randrange(8, 160)).split() for i in range(150)}
+    items.update({i: template.split() + words(200 + i, 16).split() for i in range(150, 300)})
+    texts = {}
+    for i, item in items.items():
+        changed = list(item)
+        for _ in range(rng.randrange(5)):
+            at = rng.randrange(len(changed))
+            changed[at:at + rng.choice([0, 1, 1])] = rng.choice([[], ["new"], ["changed"]])
+        texts[i] = words(600 + i, rng.randrange(30)).split() + changed + words(900 + i, 5).split()
+    texts.update({1000 + i: words(2000 + i, 9).split() + template.split() + words(2500 + i, 9).split() for i in range(200)})
+
+    def shingles(text):
+        return {tuple(text[k:k + 5]) for k in range(len(text) - 4)}
+
+    want = set()
+    for i, item in items.items():
+        own = shingles(item)
+        for doc in {i} if i < 150 else {i, 1000}:
+            windows = [shingles(texts[doc][k:k + len(item)]) for k in range(max(len(texts[doc]) - len(item) + 1, 1))]
+            if max(len(own & w) / len(own | w) for w in windows) >= 0.75:
+                want.add((doc, i))
+    got = {(r.doc_id, r.item_id) for r in benchmark_leaks(
+        spark.createDataFrame([(i, " ".join(t), "", 0, "", 0) for i, t in texts.items()], SCHEMA),
+        spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")).collect()}
+    assert len(want) > 130 and len(want & got) >= 0.97 * len(want), (len(want), len(want & got), len(got))
+    assert all(doc == item for doc, item in got)
+
+
 def test_short_benchmark_items_and_scripts_without_spaces(spark):
     chinese, japanese = "请问地球到太阳的平均距离大约是多少公里？", "日本で一番高い山は富士山です。"
     benchmark = spark.createDataFrame([(1, "Boiling point?"), (2, "one two three four"), (3, chinese), (4, japanese), (5, "山"),

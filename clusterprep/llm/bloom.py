@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clusterprep.llm.stored import free_name
+
 # Bits in one block of the filter: what one bitmap of bitmap_construct_agg holds.
 BLOCK_BITS = 32_768
 
@@ -52,19 +54,19 @@ def member_filter(keys: DataFrame, column: str, filter_bits: int = FILTER_BITS)
 def with_filter_flag(rows: DataFrame, column: str, blocks: DataFrame, name: str = "may_match",
                      filter_bits: int = FILTER_BITS) -> DataFrame:
     """``rows`` with the boolean ``name``: false only where ``column`` is certainly not in the filter."""
-    key = F.col(column)
-    probed = (rows.withColumn("_block", _block(key, filter_bits))
-              .join(F.broadcast(blocks.select(F.col("block").alias("_block"), F.col("bits").alias("_bits"))),
-                    "_block", "left"))
+    key, block, bits = F.col(column), free_name(rows, "_block"), free_name(rows, "_bits")
+    probed = (rows.withColumn(block, _block(key, filter_bits))
+              .join(F.broadcast(blocks.select(F.col("block").alias(block), F.col("bits").alias(bits))), block, "left"))
     hit = F.lit(True)
     for place in _places(key):
-        hit = hit & _is_set(F.col("_bits"), place)
-    return probed.withColumn(name, F.coalesce(hit, F.lit(False))).drop("_block", "_bits")
+        hit = hit & _is_set(F.col(bits), place)
+    return probed.withColumn(name, F.coalesce(hit, F.lit(False))).drop(block, bits)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:
     """``docs`` without the rows whose ``column`` is in ``ids``; only rows that may be meant are shuffled."""
-    flagged = with_filter_flag(docs, column, member_filter(ids, column), "_may_match")
-    stay = flagged.where(~F.col("_may_match")).drop("_may_match")
-    return stay.unionByName(flagged.where("_may_match").drop("_may_match").join(ids.select(column), column, "left_anti")
+    flag = free_name(docs, "_may_match")
+    flagged = with_filter_flag(docs, column, member_filter(ids, column), flag)
+    stay = flagged.where(~F.col(flag)).drop(flag)
+    return stay.unionByName(flagged.where(flag).drop(flag).join(ids.select(column), column, "left_anti")
                             .select(docs.columns))

@@ -62,10 +62,11 @@ def _short_leaks(docs: DataFrame, items: DataFrame) -> DataFrame | None:
     wanted = items.select("item_id", "n_words", F.col("shingles")[0].alias("h"))
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
-    return (docs.select("doc_id", F.explode_outer(once(_words(), windows)).alias("w")).select("doc_id", "w.*")
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.explode_outer(once(_words(), windows)).alias("w"))
+            .select("doc_id", "text_key", "w.*")
             .join(wanted, ["h", "n_words"])
-            .groupBy("doc_id", "item_id", "n_words").agg(F.min("start").alias("start"))
-            .select("doc_id", "item_id", F.lit(1.0).alias("similarity"), "start", "n_words"))
+            .groupBy("doc_id", "text_key", "item_id", "n_words").agg(F.min("start").alias("start"))
+            .select("doc_id", "text_key", "item_id", F.lit(1.0).alias("similarity"), "start", "n_words"))
 
 
 def with_fingerprint(rows: DataFrame, key: list[str], hashes: str) -> DataFrame:
@@ -99,8 +100,9 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     spaces each character is a word. Texts without words match nothing. Repeated rows, and a null id, give
     one row like any other.
 
-    Returns ``doc_id, item_id, start_word, n_words, similarity`` of the most
-    similar window (of equal ones the first).
+    Returns ``doc_id, item_id, start_word, n_words, similarity, text_key`` of
+    the most similar window (of equal ones the first). ``text_key`` is
+    ``xxhash64(text)``; it tells texts with the same ``doc_id`` apart.
     """
     def read(words: Column) -> Column:
         whole = F.array(F.xxhash64(words))  # equals the hash of the same words one by one
@@ -151,10 +153,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = S
     scored = (pairs.alias("p").join(windows.alias("w"), reduce(Column.__and__, match))
               .select("p.*", "w.shingles").join(weighted, "item")
               .withColumn("similarity", F.greatest(weighted_similarity, F.size(common) / (size + extra)))
-              .where(F.col("similarity") >= similarity).select("doc_id", "item_id", "similarity", "start", "n_words"))
+              .where(F.col("similarity") >= similarity).select("doc_id", "text_key", "item_id", "similarity", "start", "n_words"))
     short = _short_leaks(docs, known.where(F.col("n_words") < SHINGLE))
     if short is not None:
         scored = scored.unionByName(short)
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n_words")).alias("best")
-    return scored.groupBy("doc_id", "item_id").agg(best).select(
-        "doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_words", "best.similarity")
+    return scored.groupBy("doc_id", "text_key", "item_id").agg(best).select(
+        "doc_id", "item_id", (-F.col("best.before")).alias("start_word"), "best.n_words", "best.similarity", "text_key")

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterprep.llm.bloom import member_filter, with_filter_flag
-from clusterprep.llm.stored import once, stored
+from clusterprep.llm.stored import free_name, once, stored
 
 PIECES = 4      # _cuts relies on this number
 MIN_CHARS = 20  # in shorter lines one edit makes another line ("Part 1", "Part 2"): only equal ones are copies
@@ -148,17 +148,19 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataF
     text may become empty. Other columns are kept.
     """
     dropped = stored(repeated_lines(docs, min_chars), "dropped-lines")
-    keyed = docs.drop("n_dropped").withColumn("_key", F.xxhash64("text"))
+    docs = docs.drop("n_dropped")
+    key, may_lose, lost = (free_name(docs, name) for name in ("_key", "_may_lose", "_lost"))
     # Documents that lose nothing pass straight through.
-    flagged = with_filter_flag(keyed, "_key", member_filter(dropped, "text_key"), "_some")
+    flagged = with_filter_flag(docs.withColumn(key, F.xxhash64("text")), key, member_filter(dropped, "text_key"), may_lose)
     none = F.lit(0).cast("int")
-    whole = flagged.where(~F.col("_some")).drop("_some", "_key").withColumn("n_dropped", none)
-    lost = dropped.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text"), F.col("dropped").alias("_lines"))
-    some = flagged.where("_some").join(
-        lost, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_text")), "left")
+    whole = flagged.where(~F.col(may_lose)).drop(may_lose, key).withColumn("n_dropped", none)
+    some = flagged.where(may_lose).join(
+        dropped.select(F.struct("doc_id", "text_key", "dropped").alias(lost)),
+        F.col("doc_id").eqNullSafe(F.col(f"{lost}.doc_id")) & (F.col(key) == F.col(f"{lost}.text_key")), "left")
+    lines = F.col(f"{lost}.dropped")
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("i"), line.alias("line")))
-    gone = F.map_from_arrays("_lines", F.transform("_lines", lambda i: F.lit(True)))
+    gone = F.map_from_arrays(lines, F.transform(lines, lambda i: F.lit(True)))
     kept = F.transform(F.filter(numbered, lambda x: ~F.map_contains_key(gone, x["i"])), lambda x: x["line"])
-    cut = some.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))) \
-        .withColumn("n_dropped", F.coalesce(F.size("_lines"), none)).drop("_some", "_key", "_id", "_text", "_lines")
+    cut = some.withColumn("text", F.when(lines.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))) \
+        .withColumn("n_dropped", F.coalesce(F.size(lines), none)).drop(may_lose, key, lost)
     return whole.unionByName(cut)

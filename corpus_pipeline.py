@@ -15,15 +15,27 @@ from clusterprep.llm.jaccard_join import near_copies
 from clusterprep.llm.line_dedup import without_repeated_lines
 from clusterprep.llm.mixing import mixed_documents
 from clusterprep.llm.quality import ACCEPT_SCORE, fit_quality_model, with_quality_score
-from clusterprep.llm.stored import stored
+from clusterprep.llm.stored import free_name, stored
 from clusterprep.plans.tables import table
 
+# A benchmark item of fewer words ("Boiling point?") occurs in clean documents too, and removes none.
+LEAK_WORDS = 5
+
+
+def without_documents(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` without those of ``gone``, which has ``doc_id`` and ``text_key``, the 64-bit hash of the text."""
+    key = free_name(docs, "_document")
+    named = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_key")))
+    return without_ids(named, stored(gone.select(F.struct("doc_id", "text_key").alias(key)).distinct(), "removed-documents"),
+                       key).select(docs.columns)
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text the quality model accepts."""
     labels = table(spark, sf_dir, "labels").where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0)
-    scored = with_quality_score(docs, fit_quality_model(docs, labels), "_score")
-    return scored.where(F.col("_score") >= ACCEPT_SCORE).select(docs.columns)
+    score = free_name(docs, "_score")
+    scored = with_quality_score(docs, fit_quality_model(docs, labels), score)
+    return scored.where(F.col(score) >= ACCEPT_SCORE).select(docs.columns)
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,19 +52,19 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Rows that repeat both ``doc_id`` and text are one document, and stay as one
     row. Different texts with the same ``doc_id`` are different documents.
     """
-    document = F.struct("doc_id", F.xxhash64("text").alias("text_key"))
-    copies = stored(near_copies(docs).select(F.struct("doc_id", "text_key").alias("_document")), "near-copies")
-    kept = without_ids(docs.withColumn("_document", document), copies, "_document")
+    kept = without_documents(docs, near_copies(docs))
     # Only rows that may be repeated are shuffled.
-    flagged = with_filter_flag(kept, "_document", repeat_filter(docs.select(document.alias("_document")), "_document"), "_repeated")
-    return (flagged.where(~F.col("_repeated")).unionByName(flagged.where("_repeated").dropDuplicates(["doc_id", "text"]))
+    document, repeated = free_name(docs, "_document"), free_name(docs, "_repeated")
+    named = F.struct("doc_id", F.xxhash64("text")).alias(document)
+    flagged = with_filter_flag(kept.select("*", named), document, repeat_filter(docs.select(named), document), repeated)
+    return (flagged.where(~F.col(repeated)).unionByName(flagged.where(repeated).dropDuplicates(["doc_id", "text"]))
             .select(docs.columns))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that contain no benchmark item."""
-    leaks = benchmark_leaks(docs, table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return without_ids(docs, stored(leaks, "leaking-documents"))
+    """Documents that contain no benchmark item of ``LEAK_WORDS`` words or more."""
+    leaks = benchmark_leaks(docs, table(spark, sf_dir, "benchmark"))
+    return without_documents(docs, leaks.where(F.col("n_words") >= LEAK_WORDS))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

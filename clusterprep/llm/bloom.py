@@ -1,4 +1,8 @@
-"""Bloom filters of bounded size, built and tested with DataFrame operations."""
+"""Bloom filters of bounded size, built and tested with DataFrame operations.
+
+A key sets one bit. More bits for each would have to be shuffled too, and let
+through no fewer of the other keys once a filter is well filled.
+"""
 
 from __future__ import annotations
 
@@ -13,14 +17,22 @@ BLOCK_BITS = 32_768
 # Default size of the filter. Its blocks take 16 MB at most, whatever the input.
 FILTER_BITS = 2 ** 27
 
+# A filter that is fitted to its keys has this many bits for each, but takes 64 MB at most.
+BITS_PER_KEY = 32
+MAX_FILTER_BITS = 2 ** 29
+
+
+def fitting_bits(keys: int) -> int:
+    """The size of a filter for so many keys: a power of two."""
+    return min(max(2 ** (BITS_PER_KEY * keys - 1).bit_length(), BLOCK_BITS), MAX_FILTER_BITS)
+
 
 def _block(key: Column, filter_bits: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(filter_bits // BLOCK_BITS)).cast("int")
 
 
-def _places(key: Column) -> list[Column]:
-    h = F.xxhash64(key, F.lit(1))
-    return [F.pmod(h, F.lit(BLOCK_BITS)), F.pmod(F.shiftright(h, 32), F.lit(BLOCK_BITS))]
+def _place(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit(1)), F.lit(BLOCK_BITS))
 
 
 def _is_set(bits: Column, place: Column) -> Column:
@@ -30,8 +42,7 @@ def _is_set(bits: Column, place: Column) -> Column:
 
 def _blocks(keys: DataFrame, column: str, filter_bits: int, marks: int) -> DataFrame:
     key = F.col(column)
-    places = keys.select(_block(key, filter_bits).alias("block"),
-                         F.explode(F.array(*_places(key))).alias("place"))
+    places = keys.select(_block(key, filter_bits).alias("block"), _place(key).alias("place"))
     often = places.groupBy("block", "place").count().where(F.col("count") >= marks)
     return often.groupBy("block").agg(F.bitmap_construct_agg("place").alias("bits"))
 
@@ -57,10 +68,7 @@ def with_filter_flag(rows: DataFrame, column: str, blocks: DataFrame, name: str
     key, block, bits = F.col(column), free_name(rows, "_block"), free_name(rows, "_bits")
     probed = (rows.withColumn(block, _block(key, filter_bits))
               .join(F.broadcast(blocks.select(F.col("block").alias(block), F.col("bits").alias(bits))), block, "left"))
-    hit = F.lit(True)
-    for place in _places(key):
-        hit = hit & _is_set(F.col(bits), place)
-    return probed.withColumn(name, F.coalesce(hit, F.lit(False))).drop(block, bits)
+    return probed.withColumn(name, F.coalesce(_is_set(F.col(bits), _place(key)), F.lit(False))).drop(block, bits)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, column: str = "doc_id") -> DataFrame:

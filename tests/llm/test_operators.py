@@ -191,6 +191,20 @@ def test_short_benchmark_items_and_scripts_without_spaces(spark):
     assert got == {(0, 1, 1, 2), (1, 2, 1, 4), (2, 3, 5, 19), (3, 4, 2, 14), (3, 5, 9, 1)}
 
 
+@pytest.mark.parametrize("filter_bits", [None, 32_768])
+def test_exact_duplicates_equal_a_plain_grouping(spark, filter_bits):
+    """With the small filter most unique texts take the way of the repeated ones."""
+    rng = random.Random(14)
+    texts = [rng.choice([None, "", " ", "a  b", "a\nb", "a b", "a\u00a0b", f"text\t{rng.randrange(2000)}", words(i, 5)]) for i in range(6000)]
+    rows = [(i % 5900, t) for i, t in enumerate(texts)]
+    groups = {}
+    for i, t in rows:
+        groups.setdefault(re.sub(r"[\x20\x09-\x0D]+", " ", t or ""), []).append(i)
+    want = sorted((i, min(same), len(same), i == min(same), hashlib.sha256(t.encode()).hexdigest()) for t, same in groups.items() for i in same)
+    table = spark.createDataFrame([(i, t, "", 0, "", 0) for i, t in rows], SCHEMA)
+    assert sorted(map(tuple, exact_duplicates(table, filter_bits).collect())) == want
+
+
 def test_repeated_passages_resist_shifts(spark, docs, empty):
     shared = words(60, 80)
     table = spark.createDataFrame([(i, f"{words(70 + i, 3 + i)} {shared} {words(80 + i, 30)}", "", 0, "", 0)

@@ -124,3 +124,27 @@ def null_profile(df: DataFrame, columns=REVIEW_COLUMNS) -> DataFrame:
     return agg.select(stacked.alias("s"), "rows").select(
         "s.column_name", F.col("s.null_rows").cast("bigint").alias("null_rows"),
         F.col("rows").cast("bigint").alias("rows"))
+
+
+def merge_reviews(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The latest review of each reviewer and product: the review columns, ``source``, ``versions``.
+
+    ``arrived`` has a ``line_id`` beside the review columns. Of all rows with
+    the same ``reviewerID`` and ``asin`` the one with the latest time stays. At
+    equal times arrived rows win over stored ones, then the higher ``line_id``,
+    then the greater rating, text and so on, so the result does not depend on
+    the order of rows. ``source`` says where the kept row came from and
+    ``versions`` how many rows there were. Rows without a reviewer or product
+    are left out.
+
+    The kept row is the largest struct of its group, so each task sends one row
+    per group however many versions a group has.
+    """
+    order = ("unixReviewTime", "is_new", "line_id", "overall", "reviewText", "summary", "reviewerName",
+             "reviewTime", "helpful")
+    rows = stored.select(*REVIEW_COLUMNS, F.lit(False).alias("is_new"), F.lit(None).cast("bigint").alias("line_id")) \
+        .unionByName(arrived.select(*REVIEW_COLUMNS, F.lit(True).alias("is_new"), "line_id"))
+    latest = rows.dropna(subset=["reviewerID", "asin"]).groupBy("reviewerID", "asin").agg(
+        F.max(F.struct(*order)).alias("kept"), F.count(F.lit(1)).alias("versions"))
+    return latest.select("reviewerID", "asin", "kept.*", "versions").select(
+        *REVIEW_COLUMNS, F.when(F.col("is_new"), "new").otherwise("stored").alias("source"), "versions")

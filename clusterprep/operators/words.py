@@ -71,6 +71,29 @@ def word_weights(df: DataFrame, text_col: str = "value", key: str = "file_name",
                          (F.col("count") * F.log(F.lit(total) / F.col("files"))).alias("weight"))
 
 
+def word_pairs(df: DataFrame, text_col: str = "value", dialect: str = "tokens") -> DataFrame:
+    """Words that stand side by side: ``first, second, count, lift``.
+
+    A pair is a word and the next one of the same row. ``lift`` is how much more
+    often the pair occurs than its words would meet by chance: ``count * T /
+    (f * s)``, with T pairs in all, f of them with this first word and s with
+    this second word. All totals come from the counted pairs, so the texts are
+    read once. A common word stands in many pairs; Spark splits the partitions
+    that it makes too large (adaptive skew join).
+    """
+    words = df.select(_words(F.col(text_col), dialect).alias("words"))
+    following = F.slice("words", F.lit(2), F.size("words"))
+    pairs = words.where(F.size("words") > 1) \
+        .select(F.inline(F.arrays_zip(F.col("words").alias("first"), following.alias("second")))) \
+        .where(F.col("second").isNotNull())
+    counts = checkpointed(pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("count")))
+    firsts = counts.groupBy("first").agg(F.sum("count").cast("double").alias("f"))
+    seconds = counts.groupBy("second").agg(F.sum("count").cast("double").alias("s"))
+    total = float(counts.agg(F.sum("count")).first()[0] or 0)
+    return counts.join(firsts, "first").join(seconds, "second").select(
+        "first", "second", "count", (F.col("count") * F.lit(total) / (F.col("f") * F.col("s"))).alias("lift"))
+
+
 def differing_counts(left: DataFrame, right: DataFrame, names: tuple[str, str]) -> DataFrame:
     """Words that two word counts do not agree on: ``word`` and each one's count, 0 where it lacks the word."""
     a, b = (counts.select("word", F.col("count").alias(name)) for counts, name in zip((left, right), names))

@@ -19,6 +19,7 @@ from clusterprep.functions.vectors import is_valid_vector, literal_vector
 from clusterprep.operators import kmeans as km
 from clusterprep.operators.reviews import feature_vectors, review_features, scale_features
 from clusterprep.operators.seeding import spread_seeds
+from clusterprep.operators.silhouette import silhouettes
 from clusterprep.operators.vectors import feature_line_vectors
 from clusterprep.plans.reviews import scaled_review_vectors
 from clusterprep.plans.tables import table
@@ -346,13 +347,17 @@ def cluster_review_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg("pctHelpful").alias("avg_pct_helpful"))
 
 
+def _runs_by_k(pts: DataFrame, ks) -> dict:
+    """k-means for each k from the first k MD5-sampled seeds, all runs sharing each scan."""
+    seeds = km.sample_seeds(pts, max(ks), SEED)
+    inits = {k: {c: v for c, _, v in seeds[:k]} for k in ks}
+    return km.lloyd_many(pts, inits, stop="sum_sq", tol=TOL, max_iter=MAX_ITER)
+
+
 def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks=range(2, 7)) -> DataFrame:
     """k-means for each k (MD5-sampled seeds), all runs sharing each scan; final costs."""
     pts = points(spark, data_dir)
-    ks = list(ks)
-    seeds = km.sample_seeds(pts, max(ks), SEED)
-    inits = {k: {c: v for c, _, v in seeds[:k]} for k in ks}
-    res = km.lloyd_many(pts, inits, stop="sum_sq", tol=TOL, max_iter=MAX_ITER)
+    res = _runs_by_k(pts, ks)
     stats = km.costs_and_sizes(pts, {k: res[k].centres for k in ks})
     rows = [(k, res[k].iterations, res[k].converged,
              math.fsum(s.cost for s in stats[k].values())) for k in ks]
@@ -360,6 +365,24 @@ def kmeans_cost_by_k(spark: SparkSession, data_dir: str, ks=range(2, 7)) -> Data
                                 ("converged", T.BooleanType()), ("cost", T.DoubleType())])
 
 
+def choose_cluster_count(spark: SparkSession, data_dir: str, ks=range(2, 7)) -> DataFrame:
+    """The k whose clusters are best separated, with the mean silhouette of every cluster.
+
+    Returns ``k, cluster, points, silhouette, k_silhouette, chosen``; the highest
+    mean over all points is chosen, ties to the lower k.
+    """
+    pts = points(spark, data_dir)
+    found = silhouettes(pts, {k: r.centres for k, r in _runs_by_k(pts, ks).items()}).collect()
+    means = {k: math.fsum(r["total"] for r in found if r["run"] == k) / sum(r["points"] for r in found if r["run"] == k)
+             for k in ks}
+    best = max(ks, key=lambda k: (means[k], -k))
+    rows = [(r["run"], r["cluster"], r["points"], r["total"] / r["points"], means[r["run"]], r["run"] == best)
+            for r in sorted(found, key=lambda r: (r["run"], r["cluster"]))]
+    return _frame(spark, rows, [("k", T.IntegerType()), ("cluster", T.IntegerType()), ("points", T.LongType()),
+                                ("silhouette", T.DoubleType()), ("k_silhouette", T.DoubleType()),
+                                ("chosen", T.BooleanType())])
+
+
 def kmeans_best_of_seeds(spark: SparkSession, data_dir: str, seeds=range(1, 6)) -> DataFrame:
     """k = 3 from each seed, sharing scans; the lowest-cost run (ties to the lower seed)."""
     pts = points(spark, data_dir)

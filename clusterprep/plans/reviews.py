@@ -11,8 +11,8 @@ from clusterprep.functions.reviews import (
     REVIEW_COLUMNS, finite_rating, is_am, is_pm, is_weekday, is_weekend, pair_ratio)
 from clusterprep.functions.text import utf16_length
 from clusterprep.operators.reviews import (
-    SCALED_FEATURES, drop_incomplete, feature_bounds, feature_vectors, null_profile,
-    prepare_reviews, review_features)
+    SCALED_FEATURES, drop_incomplete, feature_bounds, feature_vectors, merge_reviews,
+    null_profile, prepare_reviews, review_features)
 from clusterprep.plans.tables import table
 from clusterprep.sources.reviews import (
     malformed, parse_review_lines, read_feature_json, well_formed, write_feature_json)
@@ -169,6 +169,27 @@ def review_features_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("reviews"), *[F.avg(c).alias(f"avg_{c}") for c in SCALED_FEATURES])
 
 
+def merge_new_reviews_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the newly arrived ``review_lines`` into ``reviews``, one review per reviewer and product.
+
+    Writes ``<out>/quarantine`` (``line_id, file_name, line, reason`` of
+    malformed lines), ``<out>/without_key`` (reviews that lack their reviewer or
+    product; ``line_id`` is null for stored ones) and ``<out>/reviews``, and
+    returns the merged reviews read back. Merging the same lines into the
+    result again changes no review.
+    """
+    out_dir = out_dir or new_run_dir(spark, "merge-reviews")
+    keep = ("line_id", "file_name", "line")
+    parsed = checkpointed(parse_review_lines(table(spark, data_dir, "review_lines", *keep), keep=keep))
+    malformed(parsed, keep=keep).write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
+    stored, arrived = _reviews(spark, data_dir), well_formed(parsed)
+    stored.unionByName(arrived, allowMissingColumns=True) \
+        .where(F.col("asin").isNull() | F.col("reviewerID").isNull()) \
+        .write.mode("errorifexists").parquet(f"{out_dir}/without_key")
+    merge_reviews(stored, arrived).write.mode("errorifexists").parquet(f"{out_dir}/reviews")
+    return spark.read.parquet(f"{out_dir}/reviews")
+
+
 def scaled_review_vectors(spark: SparkSession, data_dir: str, keep=()) -> DataFrame:
     """Usable reviews as scaled 7-wide vectors (``features``) in clustering order."""
     scaled = prepare_reviews(_reviews(spark, data_dir), keep=keep)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clusterprep.operators.chunking import chunk_files, chunk_text, write_chunks
 from clusterprep.operators.sketches import approx_distinct, frequent_words
 from clusterprep.operators.words import (
-    DIALECTS, differing_counts, token_column, tokenize, top_words, word_count, word_weights)
+    DIALECTS, differing_counts, token_column, tokenize, top_words, word_count, word_pairs, word_weights)
 from clusterprep.plans.tables import table
 from clusterprep.sources.text import read_lines, read_word_counts, write_word_counts
 from clusterprep.storage import checkpointed, new_run_dir
@@ -88,6 +88,13 @@ def corpus_word_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_weights(table(spark, data_dir, "corpus_lines", "file_name", "value"))
 
 
+def word_pairs_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Phrases of the corpus: neighbouring words, written to ``out_dir`` and read back."""
+    out_dir = out_dir or new_run_dir(spark, "word-pairs")
+    word_pairs(table(spark, data_dir, "corpus_lines", "value")).write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def corpus_top_words(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` most frequent corpus words: ``rank, word, count``."""
     return top_words(corpus_word_count(spark, data_dir), n)
@@ -162,6 +169,12 @@ SPLIT_TOKENS_SQL = ("SELECT line_id, (generate_subscripts(t, 1) - 1)::INTEGER AS
 TOP_WORDS_SQL = ("SELECT (row_number() OVER (ORDER BY count DESC, word))::INTEGER AS rank, "
                  "word, count FROM (" + WORD_COUNT_SQL + ") ORDER BY count DESC, word LIMIT 100")
 
+WORD_PAIRS_SQL = (
+    "SELECT first, second, count, count::DOUBLE * (sum(count) OVER ())::DOUBLE "
+    "/ ((sum(count) OVER (PARTITION BY first))::DOUBLE * (sum(count) OVER (PARTITION BY second))::DOUBLE) AS lift "
+    "FROM (SELECT first, second, count(*)::BIGINT AS count FROM (SELECT unnest(t[:-2]) AS first, unnest(t[2:]) AS second "
+    "FROM (SELECT " + _TOKENS.format(col="value") + " AS t FROM corpus_lines) WHERE len(t) > 1) GROUP BY first, second)")
+
 REVIEW_TEXT_WORD_COUNT_SQL = ("SELECT word, count(*)::BIGINT AS count FROM (SELECT unnest("
                               + _TOKENS.format(col="reviewText")
                               + ") AS word FROM reviews) GROUP BY word")

@@ -14,6 +14,7 @@ CASES = {
     "tokenize_split": (text.tokenize_corpus_split, text.SPLIT_TOKENS_SQL),
     "corpus_word_count": (text.corpus_word_count, text.WORD_COUNT_SQL),
     "word_counts_round_trip": (text.word_counts_round_trip, text.WORD_COUNT_SQL),
+    "word_pairs": (text.word_pairs_job, text.WORD_PAIRS_SQL),
     "top_words": (text.corpus_top_words, text.TOP_WORDS_SQL),
     "review_text_word_count": (text.review_text_word_count, text.REVIEW_TEXT_WORD_COUNT_SQL),
     "manuscript_word_count": (text.manuscript_word_count, text.MANUSCRIPT_WORD_COUNT_SQL),

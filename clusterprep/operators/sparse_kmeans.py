@@ -27,13 +27,13 @@ def unit_vectors(weights: DataFrame, key: str) -> DataFrame:
     return positive.join(lengths, key).select(key, "word", (F.col("weight") / F.col("length")).alias("weight"))
 
 
-def _nearest(vectors: DataFrame, centres: DataFrame, key: str, k: int) -> DataFrame:
-    """``key, cluster, distance`` by ``centres`` (``word, c0 .. c{k-1}``)."""
-    lengths = centres.agg(*[F.sum(F.col(f"c{i}") * F.col(f"c{i}")) for i in range(k)]).first()
+def _nearest(vectors: DataFrame, centres: DataFrame, squares: list, key: str) -> DataFrame:
+    """``key, cluster, distance`` by ``centres`` (``word, c0 .. c{k-1}``) with the squared lengths ``squares``."""
+    k = len(squares)
     dots = vectors.join(centres, "word", "left").groupBy(key).agg(
         *[F.sum(F.col("weight") * F.coalesce(f"c{i}", F.lit(0.0))).alias(f"dot{i}") for i in range(k)])
     away = dots.select(key, F.array(*[
-        F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0 + (lengths[i] or 0.0)) - 2 * F.col(f"dot{i}"))) for i in range(k)]).alias("away"))
+        F.sqrt(F.greatest(F.lit(0.0), F.lit(1.0 + squares[i]) - 2 * F.col(f"dot{i}"))) for i in range(k)]).alias("away"))
     return away.select(key, "away", (F.array_min("away") + SAME_DISTANCE).alias("limit")).select(
         key, F.expr("array_position(transform(away, d -> d <= limit), true) - 1").cast("int").alias("cluster"), "away") \
         .select(key, "cluster", F.get("away", F.col("cluster")).alias("distance"))
@@ -58,8 +58,9 @@ def sparse_kmeans(vectors: DataFrame, key: str, k: int = 3, seed: int = 42, tol:
             vectors.select(F.lit(0).alias("cluster"), "word", "weight")
     centres = checkpointed(vectors.where(F.col(key).isin(seeds)).groupBy("word").agg(
         *[F.sum(F.when(F.col(key) == s, F.col("weight")).otherwise(0.0)).alias(c) for c, s in zip(names, seeds)]))
+    squares = [1.0] * k
     for _ in range(max_iter):
-        labels = checkpointed(_nearest(vectors, centres, key, k))
+        labels = checkpointed(_nearest(vectors, centres, squares, key))
         sizes = {r["cluster"]: r["count"] for r in labels.groupBy("cluster").count().collect()}
         sums = vectors.join(labels, key).groupBy("word").agg(
             *[F.sum(F.when(F.col("cluster") == i, F.col("weight")).otherwise(0.0)).alias(f"s{i}") for i in range(k)])
@@ -68,11 +69,11 @@ def sparse_kmeans(vectors: DataFrame, key: str, k: int = 3, seed: int = 42, tol:
         moved = checkpointed(sums.join(centres, "word", "full").select(
             "word", *[n.alias(c) for n, c in zip(new, names)],
             *[((n - o) * (n - o)).alias(f"m{i}") for i, (n, o) in enumerate(zip(new, old))]))
-        shifts = moved.agg(*[F.sum(f"m{i}") for i in range(k)]).first()
-        centres = moved.select("word", *names)
+        sums = moved.agg(*[F.sum(f"m{i}") for i in range(k)], *[F.sum(F.col(c) * F.col(c)) for c in names]).first()
+        centres, shifts, squares = moved.select("word", *names), sums[:k], sums[k:]
         if all(math.sqrt(s) <= tol for s in shifts):
             break
     columns = F.array(*names)
-    return _nearest(vectors, centres, key, k), \
+    return _nearest(vectors, centres, squares, key), \
         centres.select(F.posexplode(columns).alias("cluster", "weight"), "word") \
         .where(F.col("weight") > 0).select("cluster", "word", "weight")

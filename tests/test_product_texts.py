@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from clusterprep.functions.reviews import REVIEW_SCHEMA
+from clusterprep.operators import sparse_kmeans
 from clusterprep.plans.product_texts import product_text_clusters_job
 
 
@@ -61,6 +62,16 @@ def test_clusters_equal_whole_vectors(spark, sf0001, tmp_path):
     assert {r["cluster"] for r in centres.select("cluster").distinct().collect()} <= {0, 1, 2}
 
 
+def test_clusters_do_not_depend_on_how_many_words_count_as_frequent(spark, tmp_path, monkeypatch):
+    texts = ["red sun", "red sky", "red sun sky", "blue sea", "blue sea fish", "fish sea", "old tree", "tree bark old", "bark"]
+    rows = [(f"P{i}", text) for i, text in enumerate(texts)]
+    vectors = _vectors([{"asin": a, "reviewText": t} for a, t in rows])
+    want = {a: (c, round(d, 6)) for a, (c, d) in _kmeans(vectors).items()}
+    assert _texts(spark, tmp_path / "all", rows) == want
+    monkeypatch.setattr(sparse_kmeans, "FREQUENT_WORDS", 3)
+    assert _texts(spark, tmp_path / "three", rows) == want
+
+
 def _texts(spark, path, rows):
     df = spark.createDataFrame(rows, "asin string, reviewText string")
     for field in spark.createDataFrame([], REVIEW_SCHEMA).schema:

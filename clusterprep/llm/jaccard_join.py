@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clusterprep.llm.bloom import member_filter, with_filter_flag
@@ -135,6 +135,22 @@ def _tree_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
 
 
+def block_members(keyed: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """``key, node, members, words, who`` of the rows ``node, n, key`` that may link with another one of their block.
+
+    Sets whose sizes differ too much can't be similar, so a member stays only if
+    the next smaller or the next larger one of the block is close enough.
+    ``members`` and ``words`` are the block's totals, and ``who`` tells blocks
+    with different members apart. The rows are shuffled once for all of this.
+    """
+    block, n = Window.partitionBy("key"), F.col("n").cast("long")
+    close = lambda small, large: 100 * small >= percent * large
+    by_size = block.orderBy("n")
+    fits = keyed.withColumn("fits", close(F.lag(n).over(by_size), n) | close(n, F.lead(n).over(by_size))).where("fits")
+    return fits.select("key", "node", F.count("*").over(block).alias("members"), F.sum("n").over(block).alias("words"),
+                       F.bit_xor(F.xxhash64("node")).over(block).alias("who"))
+
+
 def similar_documents(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: one row per row of ``docs``.
 
@@ -171,9 +187,7 @@ def _with_first(docs: DataFrame) -> DataFrame:
         .select("node", "least", "d.*"), "shingle-nodes")
 
     keyed = nodes.select("node", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key"))
-    shared = stored(keyed.groupBy("key").agg(F.count("*").alias("members"), F.sum("n").alias("words"),
-                                             F.bit_xor(F.xxhash64("node")).alias("who")).where("members > 1"), "shared-keys")
-    near = stored(keyed.drop("n").join(shared, "key"), "block-members")
+    near = stored(block_members(keyed), "block-members")
     wanted = near.select("node").distinct().join(nodes.select("node", "text_key"), "node")
     flagged = with_filter_flag(texts.select("text_key", "text"), "text_key", member_filter(wanted, "text_key"))
     node_texts = stored(flagged.where("may_match").dropDuplicates(["text_key"]).join(wanted, "text_key")

@@ -14,7 +14,7 @@ from clusterprep.llm import queries
 from clusterprep.llm.components import components
 from clusterprep.llm.decontamination import benchmark_leaks
 from clusterprep.llm.exact_dedup import exact_duplicates
-from clusterprep.llm.jaccard_join import similar_documents
+from clusterprep.llm.jaccard_join import block_members, similar_documents
 from clusterprep.llm.licences import licence_notices
 from clusterprep.llm.line_dedup import without_repeated_lines
 from clusterprep.llm.mixing import document_copies, mixed_documents, source_targets
@@ -240,6 +240,12 @@ def test_repeated_passages_without_spaces(spark):
     assert {(r.doc_id, r.first_doc_id) for r in got} == {(1, 0), (2, 0)} and all(r.end - r.start > 1100 for r in got)
 
 
+def test_block_members_have_another_of_similar_size(spark):
+    rows = [(1, 10, 7), (2, 100, 7), (3, 75, 8), (4, 100, 8), (5, 134, 8), (6, 30, 8), (7, 5, 9)]
+    got = block_members(spark.createDataFrame(rows, "node long, n int, key long")).collect()
+    assert sorted((r.key, r.node, r.members, r.words) for r in got) == [(8, 3, 2, 175), (8, 4, 2, 175)]
+
+
 def test_similar_documents_match_brute_force(spark, docs, empty):
     rng, texts = random.Random(3), []
     for i in range(120):

@@ -74,7 +74,7 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
 
 def document_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
-    return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return benchmark_leaks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark")).drop("text_key")
 
 
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 Shingles are hashed into groups, and a document's numbers of shingles per
 group make it a point. Two documents share at most the sum, over the groups,
 of the smaller number; an R-tree over the points applies the same bound to
-whole boxes of documents. Pairs that the bound cannot rule out are verified
-with their full shingle sets, in the same task, which returns only the links
-that join something.
+whole boxes of documents. Only documents with a pair that the bound cannot rule
+out are sent on with their texts. Such pairs are verified with the full shingle
+sets, and only the links that join something are returned.
 
 Points of unrelated texts lie close together, so one tree over a whole corpus
 would compare nearly everything. Documents are therefore first dealt into
@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clusterprep.llm.bloom import member_filter, with_filter_flag
+from clusterprep.llm.bloom import member_filter, repeat_filter, with_filter_flag
 from clusterprep.llm.components import components
 from clusterprep.llm.ngrams import mixed, shingle_sets, slices
 from clusterprep.llm.stored import stored
@@ -61,7 +61,18 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 "n": [len(s) for s in sets],
                 "shingle_set": [int(mixed(mixed(s).sum(keepdims=True) + np.uint64(len(s))).view(np.int64)[0]) for s in sets],
                 "keys": [block_keys(s).view(np.int64) if len(s) else [] for s in sets],
-                "point": [np.bincount(s % np.uint64(GROUPS), minlength=GROUPS).astype(np.int32).tobytes() for s in sets]})
+                "point": [packed_point(s) for s in sets]})
+
+
+def packed_point(found: np.ndarray) -> bytes:
+    """The point of a shingle set, with one byte for each coordinate if all fit, else four."""
+    point = np.bincount(found % np.uint64(GROUPS), minlength=GROUPS)
+    return point.astype(np.uint8 if point.max() < 256 else np.int32).tobytes()
+
+
+def unpacked_points(packed: pd.Series) -> np.ndarray:
+    """The points, one in each row."""
+    return np.stack([np.frombuffer(p, np.uint8 if len(p) == GROUPS else np.int32).astype(np.int32) for p in packed])
 
 
 def possible_links(sizes: np.ndarray, points: np.ndarray, percent: int = PERCENT) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -106,22 +117,40 @@ def _hub_links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"a": node[found], "b": hub})
 
 
-def _tree_links(rows: pd.DataFrame) -> pd.DataFrame:
-    """Links between the components in one block, no more than it takes to join them.
+def _may_link(sizes: pd.Series, points: pd.Series, other_sizes: pd.Series, other_points: pd.Series) -> pd.Series:
+    """Whether the bound leaves it open that two sets are similar."""
+    common = np.minimum(unpacked_points(points), unpacked_points(other_points)).sum(axis=1) if len(sizes) else sizes
+    return pd.Series((100 + PERCENT) * common >= PERCENT * (sizes + other_sizes))
+
+
+def _open_pairs(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of members of a block, in different components, that the bound cannot rule out; ``n`` must be ascending.
 
     A pair that shares several blocks is looked at in the one with the smallest key only.
     """
-    rows = rows.sort_values(["n", "node"], ignore_index=True)
-    sizes, points = rows["n"].to_numpy(), np.stack([np.frombuffer(p, np.int32) for p in rows["point"]])
-    node, group, keys, block = rows["node"].to_numpy(), rows["component"].to_numpy(), np.stack(rows["keys"]), rows["key"].iat[0]
-    pairs = []
-    for a, b in possible_links(sizes, points):
+    group, keys, block = rows["component"].to_numpy(), np.stack(rows["keys"]), rows["key"].iat[0]
+    pairs = [np.empty((2, 0), np.int64)]
+    for a, b in possible_links(rows["n"].to_numpy(), unpacked_points(rows["point"])):
         apart = group[a] != group[b]
         a, b = a[apart], b[apart]
         if len(a):
             least = np.where(keys[a] == keys[b], keys[a], np.iinfo(np.int64).max).min(axis=1)
             pairs.append(np.stack([a, b])[:, least == block])
-    first, second = np.concatenate(pairs, axis=1) if pairs else np.empty((2, 0), np.int64)
+    first, second = np.concatenate(pairs, axis=1)
+    return first, second
+
+
+def _open_members(rows: pd.DataFrame) -> pd.DataFrame:
+    """The members of a block that are in such a pair. Their texts are not needed for this."""
+    rows = rows.sort_values("n", ignore_index=True)
+    return rows.loc[np.union1d(*_open_pairs(rows)), ["key", "low", "high", "node", "component"]]
+
+
+def _tree_links(rows: pd.DataFrame) -> pd.DataFrame:
+    """Links between the components in one block, no more than it takes to join them."""
+    rows = rows.sort_values(["n", "node"], ignore_index=True)
+    node, group = rows["node"].to_numpy(), rows["component"].to_numpy(copy=True)
+    first, second = _open_pairs(rows)
     used, links = np.union1d(first, second), []
     sets = dict(zip(used.tolist(), _all_sets(rows["text"].iloc[used])))
     order = np.argsort(first, kind="stable")
@@ -176,22 +205,36 @@ def near_copies(docs: DataFrame) -> DataFrame:
     return _with_first(docs).where((F.col("n") > 0) & other).select("doc_id", "text_key").distinct()
 
 
+def _rows_of(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """The ``rows`` whose ``column`` may be in ``wanted``: all that are, and few others."""
+    return with_filter_flag(rows, column, member_filter(wanted, column)).where("may_match").drop("may_match")
+
+
+def _node_texts(texts: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node, text`` of the ``nodes`` that are in ``wanted``."""
+    keys = stored(nodes.select("node", "text_key").join(wanted.select("node").distinct(), "node"), "text-keys")
+    return stored(_rows_of(texts.select("text_key", "text"), keys, "text_key").dropDuplicates(["text_key"])
+                  .join(keys, "text_key").select("node", "text"), "node-texts")
+
+
 def _with_first(docs: DataFrame) -> DataFrame:
     """``doc_id, text_key, n`` of each row, and ``first``: the first document of its component, null without words."""
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), F.coalesce("text", F.lit("")).alias("text"))
     described = stored(texts.mapInPandas(
         _describe, "doc_id long, text_key long, n long, shingle_set long, keys array<long>, point binary"), "shingle-points")
     # Documents with the same set are one node, so groups of copies never meet.
-    nodes = stored(described.where("n > 0").groupBy(F.col("shingle_set").alias("node")).agg(
-        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key")).alias("least"), F.min(F.struct("text_key", "n", "keys", "point")).alias("d"))
-        .select("node", "least", "d.*"), "shingle-nodes")
+    # Only rows whose set may be repeated are shuffled for that.
+    named = described.where("n > 0").select(
+        F.col("shingle_set").alias("node"), F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_key").alias("least"),
+        F.struct("text_key", "n", "keys", "point").alias("d"))
+    flagged = with_filter_flag(named, "node", repeat_filter(named, "node"), "repeated")
+    nodes = stored(flagged.where("not repeated").select("node", "least", "d.*").unionByName(
+        flagged.where("repeated").groupBy("node").agg(F.min("least").alias("least"), F.min("d").alias("d"))
+        .select("node", "least", "d.*")), "shingle-nodes")
 
     keyed = nodes.select("node", F.col("n").cast("int").alias("n"), F.explode("keys").alias("key"))
     near = stored(block_members(keyed), "block-members")
-    wanted = near.select("node").distinct().join(nodes.select("node", "text_key"), "node")
-    flagged = with_filter_flag(texts.select("text_key", "text"), "text_key", member_filter(wanted, "text_key"))
-    node_texts = stored(flagged.where("may_match").dropDuplicates(["text_key"]).join(wanted, "text_key")
-                        .select("node", "text"), "node-texts")
+    met_nodes = stored(_rows_of(nodes.drop("least"), near, "node"), "nodes-in-blocks")
 
     # First each node is compared with one other only: of its blocks' members the
     # one that shares most blocks with others. In a group of near copies that is
@@ -202,11 +245,17 @@ def _with_first(docs: DataFrame) -> DataFrame:
     star = stored(near.join(hubs, "key").where("node != hub").groupBy("node", "hub").agg(
         F.count("*").alias("count"), F.max("met").alias("met")).groupBy("node").agg(
         F.max_by("hub", F.struct("count", "met", "hub")).alias("hub")), "nodes-of-hubs")
+    may_link = F.pandas_udf(_may_link, "boolean")
+    points = met_nodes.select("node", "n", "point")
+    of_hub = points.select(F.col("node").alias("hub"), F.col("n").alias("hub_n"), F.col("point").alias("hub_point"))
+    star = stored(star.join(points, "node").join(of_hub, "hub").where(may_link("n", "point", "hub_n", "hub_point"))
+                  .select("node", "hub"), "open-nodes-of-hubs")
     # A hub's nodes are dealt into parts, and the hub goes to each of them.
     parts = star.groupBy("hub").agg(F.ceil(F.count("*") / TILE).cast("int").alias("parts"))
     dealt = star.join(parts, "hub").select("hub", "node", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part"))
     with_hub = dealt.unionByName(parts.select("hub", F.col("hub").alias("node"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")))
-    links = stored(with_hub.join(node_texts, "node").groupBy("hub", "part").applyInPandas(_hub_links, "a long, b long"), "hub-links")
+    hub_texts = _node_texts(texts, met_nodes, with_hub)
+    links = stored(with_hub.join(hub_texts, "node").groupBy("hub", "part").applyInPandas(_hub_links, "a long, b long"), "hub-links")
     joined = components(links)
 
     # Then the rest: in each block, members of different components. Blocks with
@@ -215,14 +264,19 @@ def _with_first(docs: DataFrame) -> DataFrame:
     mixed_blocks = (member.groupBy("key", "members", "who").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         .groupBy("members", "who").agg(F.min("key").alias("key")).select("key"))
-    # A large block is dealt into tiles; every two tiles of it meet in a task.
+    # A large block is dealt into tiles; every two tiles of it meet in a task,
+    # first by their points alone, then those members that are left, with texts.
     tiles = F.ceil(F.greatest(F.col("members") / TILE, F.col("words") / TILE_WORDS)).cast("int")
     own = F.pmod(F.xxhash64("node", F.lit(2)), tiles).cast("int")
-    dealt = (member.join(mixed_blocks, "key").join(nodes.select("node", "n", "point", "keys"), "node").join(node_texts, "node")
-             .select("key", "node", "component", "n", "point", "keys", "text", own.alias("own"),
+    dealt = (member.join(mixed_blocks, "key").join(met_nodes, "node")
+             .select("key", "node", "component", "n", "point", "keys", own.alias("own"),
                      F.explode(F.sequence(F.lit(0), tiles - 1)).alias("other"))
              .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
-    more = stored(dealt.groupBy("key", "low", "high").applyInPandas(_tree_links, "a long, b long"), "tree-links")
+    left = stored(dealt.groupBy("key", "low", "high").applyInPandas(
+        _open_members, "key long, low int, high int, node long, component long"), "open-members")
+    met_again = (left.join(_rows_of(met_nodes.select("node", "n", "point", "keys"), left, "node"), "node")
+                 .join(_node_texts(texts, met_nodes, left), "node"))
+    more = stored(met_again.groupBy("key", "low", "high").applyInPandas(_tree_links, "a long, b long"), "tree-links")
 
     groups = components(links.unionByName(more))
     named = nodes.select("node", "least").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

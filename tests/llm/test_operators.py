@@ -8,19 +8,22 @@ import os
 import random
 import re
 
+import numpy as np
+import pandas as pd
 import pytest
 
-from clusterprep.llm import queries
+from clusterprep.llm import jaccard_join, queries
 from clusterprep.llm.components import components
 from clusterprep.llm.decontamination import benchmark_leaks
 from clusterprep.llm.exact_dedup import exact_duplicates
-from clusterprep.llm.jaccard_join import block_members, similar_documents
+from clusterprep.llm.jaccard_join import block_members, packed_point, similar_documents, unpacked_points
 from clusterprep.llm.licences import licence_notices
 from clusterprep.llm.line_dedup import without_repeated_lines
 from clusterprep.llm.mixing import document_copies, mixed_documents, source_targets
 from clusterprep.llm.passages import repeated_passages
 from clusterprep.llm.personal_data import personal_data, span_list
 from clusterprep.llm.quality import fit_quality_model, with_quality_score
+from clusterprep.llm.stored import stored
 from clusterprep.llm.token_counts import token_counts
 from corpus_pipeline import distinct_documents
 
@@ -246,6 +249,30 @@ def test_block_members_have_another_of_similar_size(spark):
     assert sorted((r.key, r.node, r.members, r.words) for r in got) == [(8, 3, 2, 175), (8, 4, 2, 175)]
 
 
+def test_points_keep_small_and_large_coordinates():
+    sets = [np.arange(100, dtype=np.uint64), np.arange(0, 64 * 300, 64, dtype=np.uint64)]
+    small, large = unpacked_points(pd.Series([packed_point(s) for s in sets]))
+    assert small.tolist() == [2] * 36 + [1] * 28 and large.tolist() == [300] + [0] * 63
+
+
+def test_only_texts_that_may_be_similar_are_sent_on(spark, monkeypatch):
+    """All texts share a passage, and so blocks, but only two are similar."""
+    passage, sent = words(300, 50), []
+
+    def recorded(df, name):
+        result = stored(df, name)
+        if name == "node-texts":
+            sent.extend(r.text for r in result.select("text").collect())
+        return result
+
+    monkeypatch.setattr(jaccard_join, "stored", recorded)
+    texts = [f"{passage} {words(301 + i, 70)}" for i in range(30)]
+    texts.append(texts[4] + " more")
+    got = similar_documents(spark.createDataFrame([(i, t, "", 0, "", 0) for i, t in enumerate(texts)], SCHEMA)).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i for i in range(30)} | {30: 4}
+    assert set(sent) == {texts[4], texts[30]}
+
+
 def test_similar_documents_match_brute_force(spark, docs, empty):
     rng, texts = random.Random(3), []
     for i in range(120):

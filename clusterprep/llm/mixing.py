@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -56,39 +58,48 @@ def _per_source(spark: SparkSession, rows: list[tuple], columns: str) -> DataFra
     return F.broadcast(spark.createDataFrame(rows, f"key string, {columns}"))
 
 
-def _solve_tilts(histogram: DataFrame, sources: dict, max_copies: float) -> dict[str | None, float]:
-    """The tilt of each source at which its rates give its target.
+def solve_tilt(size: np.ndarray, n: np.ndarray, mean: float, target: float, max_copies: float) -> float:
+    """The tilt at which ``n`` documents of each ``size`` give ``target`` words.
 
-    ``sources`` maps a source to (size, mean size, target). Each Newton step is
-    one aggregate over the distinct document sizes; a step that leaves the
-    interval known to hold the solution halves that interval instead.
+    A Newton step that leaves the interval known to hold the solution halves
+    that interval instead.
     """
-    spark = histogram.sparkSession
-    tilt = {s: 0.0 for s in sources}
-    low, high = {s: -math.inf for s in sources}, {s: math.inf for s in sources}
-    open_ = {s for s, (size, _, target) in sources.items() if 0 < target < max_copies * size}
-    tilt |= {s: math.inf for s, (size, _, target) in sources.items() if target >= max_copies * size}
+    tilt, low, high = 0.0, -math.inf, math.inf
     for _ in range(100):
-        if not open_:
+        rate = np.minimum(np.exp(np.minimum(tilt * size / mean, 50.0)), max_copies)
+        words = n * size * rate
+        gap, slope = words.sum() - target, (words * size / mean)[rate < max_copies].sum()
+        if abs(gap) <= 1e-6 * target:
             break
-        now = _per_source(spark, [(s, tilt[s], float(sources[s][1])) for s in open_], "tilt double, mean double")
-        rate = _rate(F.col("tilt"), F.col("size"), F.col("mean"), max_copies)
-        sums = (histogram.join(now, F.col("source").eqNullSafe(F.col("key"))).groupBy("key").agg(
-            F.sum(F.col("n") * F.col("size") * rate).alias("words"),
-            F.sum(F.when(rate < max_copies, F.col("n") * F.col("size") ** 2 * rate / F.col("mean"))
-                  .otherwise(0.0)).alias("slope")).collect())
-        for r in sums:
-            s, gap = r["key"], r["words"] - sources[r["key"]][2]
-            if abs(gap) <= 1e-6 * sources[s][2]:
-                open_.discard(s)
-                continue
-            (high if gap > 0 else low)[s] = tilt[s]
-            step = tilt[s] - gap / r["slope"] if r["slope"] > 0 else math.inf
-            if not low[s] < step < high[s]:
-                ends = (low[s], high[s])
-                step = sum(ends) / 2 if all(map(math.isfinite, ends)) else 2 * tilt[s] + math.copysign(1, -gap)
-            tilt[s] = step
-    return tilt
+        low, high = (low, tilt) if gap > 0 else (tilt, high)
+        step = tilt - gap / slope if slope > 0 else math.inf
+        if not low < step < high:
+            step = (low + high) / 2 if math.isfinite(low) and math.isfinite(high) else 2 * tilt + math.copysign(1, -gap)
+        tilt = step
+    return float(tilt)
+
+
+def _solve_tilts(histogram: DataFrame, sources: dict, max_copies: float) -> dict[str | None, float]:
+    """The tilt of each source at which its rates give its target.
+
+    ``sources`` maps a source to (size, mean size, target). All sources are
+    solved in one job, each in one task: k distinct sizes take k * k / 2 words
+    at least, so even a source of 10 ** 12 words has fewer than 1.5 million.
+    """
+    tilt = {s: math.inf if target >= max_copies * size else 0.0 for s, (size, _, target) in sources.items()}
+    goals = [(s, float(mean), float(target)) for s, (size, mean, target) in sources.items() if 0 < target < max_copies * size]
+    if not goals:
+        return tilt
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        size, n = rows["size"].to_numpy(np.float64), rows["n"].to_numpy(np.float64)
+        found = solve_tilt(size, n, rows["mean"].iat[0], rows["goal"].iat[0], max_copies)
+        return pd.DataFrame({"key": rows["key"].iloc[:1], "tilt": [found]})
+
+    now = _per_source(histogram.sparkSession, goals, "mean double, goal double")
+    solved = (histogram.join(now, F.col("source").eqNullSafe(F.col("key"))).select("key", "size", "n", "mean", "goal")
+              .groupBy("key").applyInPandas(solve, "key string, tilt double").collect())
+    return tilt | {r["key"]: r["tilt"] for r in solved}
 
 
 def _round_up(rows: DataFrame, missing: dict, start: dict) -> tuple[dict, dict]:
@@ -102,6 +113,8 @@ def _round_up(rows: DataFrame, missing: dict, start: dict) -> tuple[dict, dict]:
     spark = rows.sparkSession
     until, left, open_, width = dict(start), dict(missing), set(missing), 1.0
     for _ in range(2):
+        if not open_:
+            break
         width /= BINS
         at = _per_source(spark, [(s, until[s], float(left[s]), float(missing[s])) for s in open_],
                          "start double, need double, most double")
@@ -157,22 +170,23 @@ def _with_copies(docs: DataFrame, whole_rows: bool, weights=WEIGHTS, total_share
     tilt = _solve_tilts(histogram, sources, max_copies)
     facts = [(s, size, mean, goal, tilt[s]) for s, (size, mean, goal) in sources.items()]
 
-    rated = _with_rates(sized, facts, max_copies)
+    rated = stored(_with_rates(sized, facts, max_copies), "document-rates")
     whole = {r["source"]: r["words"] for r in rated.groupBy("source").agg(
         F.sum(F.col("whole") * F.col("size")).alias("words")).collect()}
     # Each round fills what the one before left with smaller documents.
     open_rows = rated.where("priority is not null")
     left, until = {s: target[s] - whole[s] for s in sources}, {s: 0.0 for s in sources}
     out = _with_rates(_sized(docs), facts, max_copies) if whole_rows else rated
-    copies = F.col("whole")
+    copies, limits, columns = F.col("whole"), {s: (s,) for s in sources}, []
     for i in range(3):
         start, most = until, left
         until, left = _round_up(open_rows, most, start)
-        limits = _per_source(spark, [(s, start[s], until[s], float(most[s])) for s in sources],
-                             f"from{i} double, until{i} double, most{i} double")
-        out = out.join(limits, F.col("source").eqNullSafe(F.col("key"))).drop("key")
+        limits = {s: (*row, start[s], until[s], float(most[s])) for s, row in limits.items()}
+        columns += [f"from{i} double", f"until{i} double", f"most{i} double"]
         copies = copies + F.when((F.col("priority") >= F.col(f"from{i}")) & (F.col("priority") < F.col(f"until{i}"))
                                  & (F.col("size") <= F.col(f"most{i}")), 1).otherwise(0)
+    table = _per_source(spark, list(limits.values()), ", ".join(columns))
+    out = out.join(table, F.col("source").eqNullSafe(F.col("key"))).drop("key")
     return out.withColumn("copies", copies.cast("int"))
 
 

@@ -4,6 +4,7 @@ All texts here are made up for the tests, personal data and keys included.
 """
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -19,7 +20,7 @@ from clusterprep.llm.exact_dedup import exact_duplicates
 from clusterprep.llm.jaccard_join import block_members, packed_point, similar_documents, unpacked_points
 from clusterprep.llm.licences import licence_notices
 from clusterprep.llm.line_dedup import without_repeated_lines
-from clusterprep.llm.mixing import document_copies, mixed_documents, source_targets
+from clusterprep.llm.mixing import _solve_tilts, document_copies, mixed_documents, source_targets
 from clusterprep.llm.passages import repeated_passages
 from clusterprep.llm.personal_data import personal_data, span_list
 from clusterprep.llm.quality import fit_quality_model, with_quality_score
@@ -117,6 +118,20 @@ def test_mix_meets_its_targets(spark, docs, empty):
     assert mixed.where("doc_id = 0").count() == copies[0]
 
 
+def test_tilts_of_all_sources_take_one_query(spark, monkeypatch):
+    sizes = range(1, 200)
+    total = 10 * sum(sizes)
+    targets = {"a": 0.5 * total, "b": 1.4 * total, None: 1.9 * total, "none": 0.0, "all": 2.0 * total}
+    histogram = spark.createDataFrame([(s, size, 10) for s in targets for size in sizes], "source string, size long, n long")
+    collected, collect = [], type(histogram).collect
+    monkeypatch.setattr(type(histogram), "collect", lambda df: collected.append(collect(df)) or collected[-1])
+    tilts = _solve_tilts(histogram, {s: (total, 100.0, target) for s, target in targets.items()}, 2)
+    assert len(collected) == 1
+    assert tilts.pop("none") == 0 and tilts.pop("all") == math.inf
+    for s, tilt in tilts.items():
+        assert sum(10 * size * min(math.exp(tilt * size / 100), 2) for size in sizes) == pytest.approx(targets[s], rel=2e-6)
+
+
 def test_lines_one_edit_apart(spark, docs, empty):
     a = "The quick brown fox jumps over the lazy dog"
     near = [a[:10] + "X" + a[11:], a[:20] + a[21:], a + "s", "Z" + a, a[:10] + "XY" + a[12:], "short"]
